@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editcorpus.functions.text import code_points
+from editcorpus.operators import examples as E
 from editcorpus.operators import history as H
+from editcorpus.operators import ranking as R
 from editcorpus.operators import hunks as K
 from editcorpus.plans import corpus as C
 from editcorpus.session import ensure_checkpoint_dir
@@ -257,3 +259,116 @@ def corpus_title_coverage(spark: SparkSession, tables_dir: str, list_name: str =
         F.coalesce("n_pages", z).alias("n_pages"),
         F.coalesce("n_records", z).alias("n_records"),
     )
+
+
+# ---------------------------------------------------------- corpus records
+
+
+def corpus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored corpus records with their keys (``diff_files`` table)."""
+    return SC.scan_diff_corpus(spark, table_path(tables_dir, "diff_files"))
+
+
+def scan_diff_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus records with the record key and ids parsed from the file name."""
+    return corpus_records(spark, tables_dir)
+
+
+def unified_diff_lines(spark: SparkSession, tables_dir: str, n_context: int = 3) -> DataFrame:
+    """Unified diff lines of every record's before against its after."""
+    return E.unified_diff_lines(corpus_records(spark, tables_dir), n_context)
+
+
+def diff_residue_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deleted lines that are leftover diff markup."""
+    return E.diff_residue_lines(corpus_records(spark, tables_dir))
+
+
+def edit_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal edits, one per hunk."""
+    return E.edit_examples(corpus_records(spark, tables_dir))
+
+
+def edit_examples_all_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal edits, one per change block."""
+    return E.edit_examples(corpus_records(spark, tables_dir), all_blocks=True)
+
+
+def edits_per_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of edits per record, zero included."""
+    return E.edits_per_record(corpus_records(spark, tables_dir))
+
+
+def filter_large_diffs(
+    spark: SparkSession, tables_dir: str, max_diff_len: int = 5000, absolute: bool = False
+) -> DataFrame:
+    """Edits that pass the spam-size filter, with their growth."""
+    return E.filter_large_diffs(edit_examples(spark, tables_dir), max_diff_len, absolute)
+
+
+def spam_filter_counts(spark: SparkSession, tables_dir: str, limit: int = 5000) -> DataFrame:
+    """Edits kept and dropped by the spam filter, signed and absolute."""
+    g = edit_examples(spark, tables_dir).select(E.growth().alias("g"))
+    return g.agg(
+        F.count(F.lit(1)).alias("n_examples"),
+        F.count_if(F.col("g") <= limit).alias("kept_signed"),
+        F.count_if(F.abs("g") <= limit).alias("kept_absolute"),
+        F.count_if(F.col("g") > limit).alias("dropped_growth"),
+        F.count_if(F.col("g") < -limit).alias("big_deletions"),
+    )
+
+
+def shuffle_examples(spark: SparkSession, tables_dir: str, seed: int = 43) -> DataFrame:
+    """Edits with a partition-independent random key and their rank by it."""
+    keyed = E.shuffle_examples(edit_examples(spark, tables_dir), seed).select(
+        "record_id", "edit_idx", "shuffle_key"
+    )
+    return R.with_global_rank(keyed, ["shuffle_key", "record_id", "edit_idx"], "position")
+
+
+def format_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tagged training text of every edit."""
+    return E.format_examples(edit_examples(spark, tables_dir))
+
+
+def format_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generation prompts and held-back after texts of every edit."""
+    return E.format_prompts(edit_examples(spark, tables_dir))
+
+
+def training_set(spark: SparkSession, tables_dir: str, seed: int = 43, max_diff_len: int = 5000) -> DataFrame:
+    return E.build_training_set(corpus_records(spark, tables_dir), seed, max_diff_len)
+
+
+def build_training_set(spark: SparkSession, tables_dir: str, seed: int = 43) -> DataFrame:
+    """Shuffled, size-filtered training texts, stored ordered by shuffle key."""
+    path = output_dir(spark, "build_training_set")
+    (
+        training_set(spark, tables_dir, seed)
+        .orderBy("shuffle_key", "record_id", "edit_idx")
+        .write.mode("overwrite")
+        .parquet(path)
+    )
+    return spark.read.parquet(path)
+
+
+def training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, edits, residue-only edits, kept edits and text sizes, in one row."""
+    records = corpus_records(spark, tables_dir)
+    per_record = E.edits_per_record(records).agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("n_edits") == 0, F.col("records"))), F.lit(0))
+        .cast("bigint")
+        .alias("records_no_edit"),
+    )
+    ex = E.edit_examples(records).select(
+        "before", "after", E.growth().alias("g"), F.length(E.example_text()).alias("n")
+    )
+    per_edit = ex.agg(
+        F.count(F.lit(1)).alias("examples"),
+        F.count_if((F.col("before") == "") & (F.col("after") == "")).alias("residue_only"),
+        F.count_if(F.col("g") <= 5000).alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("g") <= 5000, F.col("n"))), F.lit(0)).cast("bigint").alias("example_chars"),
+        F.max(F.when(F.col("g") <= 5000, F.col("n"))).cast("int").alias("max_example_len"),
+    )
+    return per_record.crossJoin(per_edit)

@@ -22,7 +22,7 @@ DIFF_FILES_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in CORPUS_FIELDS]
 )
 
-_KEY_PATTERN = "^page([0-9]+)_rev([0-9]+)_rev([0-9]+)$"
+_KEY_PATTERN = "^page([0-9]+)_rev([0-9]+)_rev([0-9]+)\\z"
 
 
 def with_record_keys(files: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -31,7 +31,7 @@ def with_record_keys(files: DataFrame, name_col: str = "file_name") -> DataFrame
     Ids are NULL when the name does not have the standard form or a
     number does not fit a BIGINT.
     """
-    rid = F.regexp_replace(F.col(name_col), "\\.json$", "")
+    rid = F.regexp_replace(F.col(name_col), "\\.json\\z", "")
     matched = rid.rlike(_KEY_PATTERN)
 
     def part(i: int) -> F.Column:
