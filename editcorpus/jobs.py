@@ -15,13 +15,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editcorpus.functions.hashing import stable_hash
 from editcorpus.functions.text import code_points
 from editcorpus.operators import examples as E
 from editcorpus.operators import history as H
 from editcorpus.operators import ranking as R
 from editcorpus.operators import hunks as K
+from editcorpus.operators import models as M
+from editcorpus.operators import profile as P
+from editcorpus.operators import tokens as T
 from editcorpus.plans import corpus as C
-from editcorpus.session import ensure_checkpoint_dir
+from editcorpus.session import ensure_checkpoint_dir, ship_package
 from editcorpus.sources import corpus as SC
 from editcorpus.sources import revisions as SR
 from editcorpus.sources import tables as ST
@@ -31,8 +35,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def source(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of table ``name``; also makes this package importable by the workers."""
+    ship_package(spark)
+    return table_path(tables_dir, name)
+
+
 def revisions_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SR.scan_revisions(spark, table_path(tables_dir, "revisions"))
+    return SR.scan_revisions(spark, source(spark, tables_dir, "revisions"))
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
@@ -70,7 +80,7 @@ def first_revisions(spark: SparkSession, tables_dir: str, n: int | None = 1000)
 
 
 def _requests(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
-    return SR.scan_page_list(spark, table_path(tables_dir, "page_list")).where(
+    return SR.scan_page_list(spark, source(spark, tables_dir, "page_list")).where(
         F.col("list_name") == list_name
     )
 
@@ -103,7 +113,7 @@ def sample_articles(
     namespaces: list[int] | None = None,
 ) -> DataFrame:
     """``n`` reproducibly drawn non-redirect pages of the page table."""
-    articles = SR.scan_articles(spark, table_path(tables_dir, "articles"))
+    articles = SR.scan_articles(spark, source(spark, tables_dir, "articles"))
     return H.sample_articles(articles, n, seed, namespaces)
 
 
@@ -266,7 +276,7 @@ def corpus_title_coverage(spark: SparkSession, tables_dir: str, list_name: str =
 
 def corpus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored corpus records with their keys (``diff_files`` table)."""
-    return SC.scan_diff_corpus(spark, table_path(tables_dir, "diff_files"))
+    return SC.scan_diff_corpus(spark, source(spark, tables_dir, "diff_files"))
 
 
 def scan_diff_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,3 +382,320 @@ def training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("g") <= 5000, F.col("n"))).cast("int").alias("max_example_len"),
     )
     return per_record.crossJoin(per_edit)
+
+
+# ------------------------------------------------------------------ profile
+
+PROFILE_METRICS = {
+    "side_len": ["before_len", "after_len"],
+    "total_len": ["total_len"],
+    "diff_len": ["diff_len"],
+    "diff_len_norm": ["diff_len_norm"],
+}
+
+
+def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five length measures of every corpus record."""
+    return P.length_features(corpus_records(spark, tables_dir)).select(
+        "record_id", "before_len", "after_len", "total_len", "diff_len", "diff_len_norm"
+    )
+
+
+def length_histogram(spark: SparkSession, tables_dir: str, metric: str = "before_len", bins: int = 100) -> DataFrame:
+    """Equal-width histogram of one length measure (before_len pools both sides)."""
+    cols = ["before_len", "after_len"] if metric == "before_len" else [metric]
+    values = P.metric_values(length_features(spark, tables_dir), {metric: cols})
+    return P.histogram(values, bins).drop("metric")
+
+
+def profile_corpus(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
+    """Stores per-record length features, then histograms every plotted measure."""
+    path = output_dir(spark, "length_features")
+    length_features(spark, tables_dir).write.mode("overwrite").parquet(path)
+    features = spark.read.parquet(path)
+    return P.histogram(P.metric_values(features, PROFILE_METRICS), bins)
+
+
+def example_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
+    """Histogram of training-text lengths."""
+    return P.column_histogram(training_set(spark, tables_dir), F.length("example"), bins)
+
+
+def token_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
+    """Histogram of token sequence lengths."""
+    return P.column_histogram(token_sequences(spark, tables_dir), F.size("input_ids"), bins)
+
+
+def diff_len_band(
+    spark: SparkSession,
+    tables_dir: str,
+    column: str = "diff_len",
+    lo: float = 30000,
+    hi: float = 40000,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Records whose length measure lies in a band."""
+    feats = P.length_features(corpus_records(spark, tables_dir))
+    return P.band(feats, column, lo, hi, inclusive).select(
+        "record_id", "before_len", "after_len", "total_len", "diff_len", "before", "after"
+    )
+
+
+def total_len_outliers(spark: SparkSession, tables_dir: str, min_total: int = 30000) -> DataFrame:
+    """Records whose two passages together exceed ``min_total`` code points."""
+    feats = P.length_features(corpus_records(spark, tables_dir))
+    return feats.where(F.col("total_len") > min_total).select("record_id", "total_len", "diff_len")
+
+
+def band_row_at(
+    spark: SparkSession,
+    tables_dir: str,
+    column: str = "diff_len",
+    lo: float = 0,
+    hi: float = 5000,
+    inclusive: bool = True,
+    offset: int = 200,
+    n: int = 1,
+) -> DataFrame:
+    """The ``offset``-th record(s) of a band ordered by record_id."""
+    feats = P.length_features(corpus_records(spark, tables_dir))
+    rows = P.rows_at(P.band(feats, column, lo, hi, inclusive), "record_id", offset, n)
+    return rows.select("rank", "record_id", "diff_len", "before", "after")
+
+
+def band_row_diff(
+    spark: SparkSession,
+    tables_dir: str,
+    column: str = "diff_len",
+    lo: float = 30000,
+    hi: float = 40000,
+    inclusive: bool = True,
+    offset: int = 13,
+    n_context: int = 3,
+) -> DataFrame:
+    """Unified diff lines of the ``offset``-th record of a band."""
+    picked = band_row_at(spark, tables_dir, column, lo, hi, inclusive, offset, 1)
+    return E.unified_diff_lines(picked.select("record_id", "before", "after"), n_context)
+
+
+def sample_band_examples(
+    spark: SparkSession, tables_dir: str, lo: int = 5000, hi: int = 10000, n: int = 1, seed: int = 0
+) -> DataFrame:
+    """``n`` reproducibly drawn training texts whose length lies in a band."""
+    ts = training_set(spark, tables_dir).withColumn("example_len", F.length("example"))
+    inband = ts.where(P.in_band(F.col("example_len"), lo, hi))
+    return (
+        inband.withColumn("h", stable_hash(seed, "record_id", "edit_idx"))
+        .orderBy("h", "record_id", "edit_idx")
+        .limit(n)
+        .select("record_id", "edit_idx", "example_len", "example")
+    )
+
+
+def approx_length_quantiles(
+    spark: SparkSession, tables_dir: str, probs: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999)
+) -> DataFrame:
+    """Approximate quantiles (rank error at most 0.01 %) of each length measure."""
+    metrics = {m: [m] for m in ("before_len", "after_len", "total_len", "diff_len", "diff_len_norm")}
+    values = P.metric_values(length_features(spark, tables_dir), metrics)
+    return P.quantiles(values, list(probs))
+
+
+# ------------------------------------------------------------------- tokens
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(source(spark, tables_dir, "token_sequences")).select("seq_id", "input_ids")
+
+
+def generations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(source(spark, tables_dir, "generations")).select(
+        "gen_id", "seq_id", "prompt_tokens", "output_ids", "model"
+    )
+
+
+def filter_token_length(spark: SparkSession, tables_dir: str, max_length: int = 1024) -> DataFrame:
+    """Sequences within the token limit, never truncated."""
+    kept = T.filter_token_length(token_sequences(spark, tables_dir), max_length)
+    return kept.select("seq_id", F.size("input_ids").cast("int").alias("n_tokens"), "input_ids")
+
+
+def token_filter_counts(spark: SparkSession, tables_dir: str, max_length: int = 1024) -> DataFrame:
+    """Rows and tokens before and after the token-length filter."""
+    n = token_sequences(spark, tables_dir).select(F.size("input_ids").alias("n"))
+    ok = F.col("n") <= max_length + 1
+    return n.agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(ok).alias("rows_after"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens_before"),
+        F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).cast("bigint").alias("tokens_after"),
+    )
+
+
+def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.01, seed: int = 41) -> DataFrame:
+    """Exact-size reproducible split, stored partitioned by split."""
+    split = T.exact_split(token_sequences(spark, tables_dir), ["seq_id"], test_size, seed)
+    path = output_dir(spark, "train_test_split")
+    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("seq_id", "split")
+
+
+def hash_threshold_split(spark: SparkSession, tables_dir: str, test_size: float = 0.01, seed: int = 41) -> DataFrame:
+    """Split by a hash threshold, without ordering."""
+    return T.threshold_split(token_sequences(spark, tables_dir), ["seq_id"], test_size, seed).select(
+        "seq_id", "split"
+    )
+
+
+def collate_batches(
+    spark: SparkSession, tables_dir: str, batch_size: int = 8, pad_id: int = T.EOS_ID, side: str = "right"
+) -> DataFrame:
+    """Fixed-size batches padded to their longest row, with masks and labels."""
+    batched = T.assign_batches(token_sequences(spark, tables_dir), ["seq_id"], batch_size)
+    return T.collate(batched, pad_id, side).select(
+        "batch_id", "pos", "seq_id", "input_ids", "attention_mask", "labels"
+    )
+
+
+def batch_padding_stats(spark: SparkSession, tables_dir: str, batch_size: int = 8) -> DataFrame:
+    """Padding waste per batch."""
+    lens = token_sequences(spark, tables_dir).select("seq_id", F.size("input_ids").alias("n"))
+    batched = T.assign_batches(lens, ["seq_id"], batch_size)
+    per = batched.groupBy("batch_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n_rows"),
+        F.max("n").cast("int").alias("max_len"),
+        F.sum("n").cast("bigint").alias("real_tokens"),
+    )
+    padded = F.col("n_rows").cast("bigint") * F.col("max_len")
+    return per.select(
+        "batch_id", "n_rows", "max_len", "real_tokens",
+        (padded - F.col("real_tokens")).alias("pad_tokens"),
+        ((padded - F.col("real_tokens")) / padded).alias("pad_share"),
+    )
+
+
+def truncate_at_stop(spark: SparkSession, tables_dir: str, stops: list[tuple[int, ...]] | None = None) -> DataFrame:
+    """Generated ids cut after the first completed stop sequence."""
+    return T.truncate_at_stop(generations(spark, tables_dir), stops).select(
+        "gen_id", "output_ids", "stopped", "n_kept"
+    )
+
+
+def stop_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: runs, failures, stops, stop rate and tokens removed by truncation."""
+    cut = T.truncate_at_stop(generations(spark, tables_dir))
+    per = cut.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(F.col("output_ids").isNull()).alias("n_failed"),
+        F.count_if(F.col("stopped")).alias("n_stopped"),
+        F.coalesce(F.sum(F.col("_orig_len") - F.col("n_kept")), F.lit(0)).cast("bigint").alias("tokens_removed"),
+    )
+    return per.select(
+        "model", "n_runs", "n_failed", "n_stopped",
+        F.try_divide(F.col("n_stopped").cast("double"), (F.col("n_runs") - F.col("n_failed")).cast("double")).alias("stop_rate"),
+        "tokens_removed",
+    )
+
+
+def generation_limit_check(spark: SparkSession, tables_dir: str, max_length: int = 1024) -> DataFrame:
+    """Runs whose prompt plus output exceed the total token limit."""
+    g = generations(spark, tables_dir).where(F.col("output_ids").isNotNull())
+    total = (F.col("prompt_tokens") + F.size("output_ids")).cast("int")
+    return g.select("gen_id", "model", total.alias("total")).where(F.col("total") > max_length).select(
+        "gen_id", "model", "total", (F.col("total") - max_length).cast("int").alias("excess")
+    )
+
+
+def generation_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run with its prompt sequence's length and a status flag."""
+    lens = token_sequences(spark, tables_dir).select("seq_id", F.size("input_ids").cast("int").alias("prompt_len"))
+    g = generations(spark, tables_dir).select("gen_id", "seq_id", "prompt_tokens")
+    j = g.join(lens, "seq_id", "left")
+    status = (
+        F.when(F.col("prompt_len").isNull(), F.lit("no_prompt"))
+        .when(F.col("prompt_len") != F.col("prompt_tokens"), F.lit("length_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return j.select("gen_id", "seq_id", "prompt_tokens", "prompt_len", status.alias("status"))
+
+
+# ------------------------------------------------------------------- models
+
+
+def sequence_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
+    """Per-sequence loss and perplexity under a context-free token model.
+
+    The default model is uniform over the 50,257-id vocabulary.
+    """
+    seqs = token_sequences(spark, tables_dir)
+    m = model if model is not None else M.uniform_token_model(spark)
+    return M.with_perplexity(M.score_with_token_model(seqs, m))
+
+
+def evaluate_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
+    """Token-weighted perplexity of all sequences under a token model."""
+    seqs = token_sequences(spark, tables_dir)
+    m = model if model is not None else M.uniform_token_model(spark)
+    return M.corpus_perplexity(M.score_with_token_model(seqs, m))
+
+
+def tokenize_examples(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Token ids of every training text."""
+    return M.tokenize_examples(training_set(spark, tables_dir), tokenizer_path).select(
+        "record_id", "edit_idx", "input_ids", "attention_mask", "n_tokens"
+    )
+
+
+def prepare_token_splits(
+    spark: SparkSession,
+    tables_dir: str,
+    tokenizer_path: str | None = None,
+    max_length: int = 1024,
+    test_size: float = 0.01,
+    seed: int = 41,
+) -> DataFrame:
+    """Tokenize, drop over-long rows, split exactly and store by split.
+
+    The token ids are stored once (before the count the split needs), the
+    filter counts are written beside the splits as ``_filter_counts``.
+    """
+    path = output_dir(spark, "prepare_token_splits")
+    toks = M.tokenize_examples(training_set(spark, tables_dir), tokenizer_path).select(
+        "record_id", "edit_idx", "n_tokens", "input_ids"
+    )
+    toks.write.mode("overwrite").parquet(f"{path}/_tokens")
+    stored = spark.read.parquet(f"{path}/_tokens")
+    ok = F.col("n_tokens") <= max_length + 1
+    stored.agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(ok).alias("rows_after"),
+        F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("bigint").alias("tokens_before"),
+        F.coalesce(F.sum(F.when(ok, F.col("n_tokens"))), F.lit(0)).cast("bigint").alias("tokens_after"),
+    ).write.mode("overwrite").parquet(f"{path}/_filter_counts")
+    kept = stored.where(ok)
+    split = T.exact_split(kept, ["record_id", "edit_idx"], test_size, seed)
+    split.write.mode("overwrite").partitionBy("split").parquet(f"{path}/splits")
+    return spark.read.parquet(f"{path}/splits").select("record_id", "edit_idx", "split", "n_tokens", "input_ids")
+
+
+def generate_edits(spark: SparkSession, tables_dir: str, factory=None, batch_size: int = 8) -> DataFrame:
+    """Prompt, generated text and actual text for every edit of the corpus.
+
+    ``factory`` builds the generation model once per worker; the default
+    is the copy-edit baseline.  Generations are cut at the AFTER end tag.
+    """
+    prompts = E.format_prompts(edit_examples(spark, tables_dir))
+    gen = M.generate_texts(prompts.select("record_id", "edit_idx", "prompt"), factory or M.CopyEditModel, ["record_id", "edit_idx"], batch_size)
+    return gen.join(prompts.select("record_id", "edit_idx", "actual"), ["record_id", "edit_idx"]).select(
+        "record_id", "edit_idx", "prompt", M.cut_at_stop_text(F.col("generated")).alias("generated"), "actual"
+    )
+
+
+def predict_edits(spark: SparkSession, tables_dir: str, factory=None) -> DataFrame:
+    """Predicted after text beside the actual one, with an exact-match flag."""
+    g = generate_edits(spark, tables_dir, factory)
+    return g.select(
+        "record_id", "edit_idx",
+        F.col("generated").alias("predicted"), "actual",
+        (F.col("generated") == F.col("actual")).alias("exact_match"),
+    )
