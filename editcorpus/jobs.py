@@ -699,3 +699,22 @@ def predict_edits(spark: SparkSession, tables_dir: str, factory=None) -> DataFra
         F.col("generated").alias("predicted"), "actual",
         (F.col("generated") == F.col("actual")).alias("exact_match"),
     )
+
+
+# -------------------------------------------------------------------- sinks
+
+
+def export_corpus(spark: SparkSession, tables_dir: str, n_shards: int = 16) -> DataFrame:
+    """Packs the corpus table into gzip JSON-lines shards and reads them back."""
+    path = output_dir(spark, "export_corpus")
+    SC.export_corpus(SC.scan_diff_files(spark, source(spark, tables_dir, "diff_files")), path, n_shards)
+    return SC.read_export(spark, path)
+
+
+def write_diff_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes one JSON file per corpus record and reads the folder back."""
+    path = output_dir(spark, "write_diff_corpus_files")
+    SC.write_diff_corpus_files(corpus_records(spark, tables_dir), path)
+    return SC.scan_diff_corpus(spark, path, layout="files").select(
+        "record_id", "before", "after", "diff_text", "title", "revision_comment"
+    )

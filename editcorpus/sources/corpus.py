@@ -54,24 +54,29 @@ def scan_diff_files(spark: SparkSession, path: str) -> DataFrame:
 def scan_diff_corpus(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
     """Load corpus records with their keys.
 
-    ``layout`` is ``"table"`` for a Parquet table of stored files,
-    ``"files"`` for a folder of ``*.json`` files (one object each) or
-    ``"jsonl"`` for JSON-lines shards.  Malformed JSON fails the read.
+    ``layout`` is ``"table"`` for a Parquet table of stored files (a
+    ``file_name`` column plus the five fields), ``"files"`` for a folder
+    tree of ``*.json`` files holding one object each (the key is the file's
+    path below ``path``), or ``"jsonl"`` for JSON-lines shards with a
+    ``file_name`` field.  Malformed JSON fails the read.
     """
     if layout == "table":
         return with_record_keys(scan_diff_files(spark, path))
-    reader = spark.read.schema(CORPUS_RECORD_SCHEMA).option("mode", "FAILFAST")
     if layout == "files":
+        root = path.rstrip("/")
         df = (
-            reader.option("multiLine", True)
+            spark.read.schema(CORPUS_RECORD_SCHEMA)
+            .option("mode", "FAILFAST")
+            .option("multiLine", True)
+            .option("recursiveFileLookup", True)
             .option("pathGlobFilter", "*.json")
-            .json(path)
-            .select("*", F.col("_metadata.file_name").alias("file_name"))
+            .json(root)
         )
-        return with_record_keys(df)
+        marker = "/" + root.rsplit("/", 1)[-1] + "/"
+        rel = F.element_at(F.split(F.col("_metadata.file_path"), F.lit(marker), 2), 2)
+        return with_record_keys(df.select("*", F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B"))).alias("file_name")))
     if layout == "jsonl":
-        df = spark.read.schema(DIFF_FILES_SCHEMA).option("mode", "FAILFAST").json(path)
-        return with_record_keys(df)
+        return with_record_keys(read_export(spark, path))
     raise ValueError(f"unknown corpus layout: {layout}")
 
 
@@ -82,24 +87,30 @@ def record_json(df: DataFrame) -> F.Column:
     )
 
 
-def write_diff_corpus_files(df: DataFrame, path: str) -> None:
-    """Write each record as ``<path>/<record_id>.json``.
+def _filesystem(path: str):
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def write_diff_corpus_files(df: DataFrame, path: str) -> int:
+    """Write each record as ``<path>/<record_id>.json``; returns the file count.
 
     Files with the same name are replaced and other files in the folder
     are kept, so a rerun into the same folder merges by key.  The JSON is
     rendered in the JVM; each task then writes its own records through
-    the file system of ``path`` (``pyarrow.fs``), so nothing passes
-    through the driver.
+    the file system of ``path``, so nothing passes through the driver.
     """
     rendered = df.select("record_id", record_json(df).alias("json"))
 
     def write_partition(batches):
         import pyarrow as pa
-        from pyarrow import fs as pafs
 
-        filesystem, root = pafs.FileSystem.from_uri(path) if "://" in path else (
-            pafs.LocalFileSystem(), path
-        )
+        filesystem, root = _filesystem(path)
         filesystem.create_dir(root, recursive=True)
         n = 0
         for batch in batches:
@@ -113,16 +124,18 @@ def write_diff_corpus_files(df: DataFrame, path: str) -> None:
                 n += 1
         yield pa.RecordBatch.from_pylist([{"written": n}], schema=pa.schema([("written", pa.int64())]))
 
-    rendered.mapInArrow(write_partition, "written long").agg(F.sum("written")).collect()
+    total = rendered.mapInArrow(write_partition, "written long").agg(F.sum("written")).first()[0]
+    return int(total or 0)
 
 
 def export_corpus(df: DataFrame, path: str, n_shards: int = 16) -> None:
     """Pack rows into at most ``n_shards`` gzip-compressed JSON-lines files.
 
-    NULL fields are written as null so that they read back as NULL.
+    NULL fields are written as null so that they read back as NULL.  The
+    rows are merged into the shards without a shuffle.
     """
     (
-        df.repartition(n_shards)
+        df.coalesce(n_shards)
         .write.mode("overwrite")
         .option("compression", "gzip")
         .option("ignoreNullFields", "false")
