@@ -48,9 +48,12 @@ _ARROW_HUNKS = pa.list_(pa.list_(_ARROW_OPCODE))
 _OPCODE_KEYS = ("tag", "i1", "i2", "j1", "j2")
 
 
-def grouped_opcodes_py(old: list[str], new: list[str], n_context: int) -> list:
-    """Per-row helper: difflib's grouped opcodes as a list of dict lists."""
-    matcher = difflib.SequenceMatcher(None, old, new)
+def grouped_opcodes_py(old: str, new: str, n_context: int) -> list:
+    """Per-row helper: difflib's grouped opcodes of two texts' lines.
+
+    Lines are ``str.splitlines``; equal line lists give no hunks.
+    """
+    matcher = difflib.SequenceMatcher(None, old.splitlines(), new.splitlines())
     return [
         [dict(zip(_OPCODE_KEYS, op)) for op in group]
         for group in matcher.get_grouped_opcodes(n_context)
@@ -70,13 +73,19 @@ def _grouped_opcodes_udf(
     return pa.array(out, type=_ARROW_HUNKS)
 
 
-def grouped_opcodes(old_lines: Column, new_lines: Column, n_context: int) -> Column:
-    """``array<array<opcode>>``: the hunks of a line diff, in text order.
+_GROUPED_OPCODES = _grouped_opcodes_udf.asNondeterministic()
+
+
+def grouped_opcodes(old_text: Column, new_text: Column, n_context: int) -> Column:
+    """``array<array<opcode>>``: the hunks of the line diff of two texts.
+
+    Line ranges index the texts' ``lines()``; a NULL text gives NULL.
 
-    Equal line lists give an empty array.  Wrap the result directly in a
-    generator or a projection; referencing it twice evaluates the UDF twice.
+    Equal line lists give an empty array.  The UDF is marked
+    non-deterministic so that the optimizer never copies it into a filter
+    or a second projection: each pair is diffed exactly once.
     """
-    return _grouped_opcodes_udf(old_lines, new_lines, F.lit(int(n_context)))
+    return _GROUPED_OPCODES(old_text, new_text, F.lit(int(n_context)))
 
 
 # ---------------------------------------------------------------- hunk shape

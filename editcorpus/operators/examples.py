@@ -37,14 +37,11 @@ SECTIONS = (
 
 def _record_hunks(records: DataFrame, n_context: int, keep: list[str]) -> DataFrame:
     """One row per hunk of ``before`` vs ``after``, with both line arrays."""
-    with_lines = records.select(
-        *keep, lines("before").alias("old_lines"), lines("after").alias("new_lines")
-    )
-    return with_lines.select(
+    return records.select(
         *keep,
-        "old_lines",
-        "new_lines",
-        F.posexplode(grouped_opcodes(F.col("old_lines"), F.col("new_lines"), n_context)).alias(
+        lines("before").alias("old_lines"),
+        lines("after").alias("new_lines"),
+        F.posexplode(grouped_opcodes(F.col("before"), F.col("after"), n_context)).alias(
             "hunk_idx", "hunk"
         ),
     )
@@ -107,7 +104,7 @@ def edit_examples(records: DataFrame, all_blocks: bool = False, n_context: int =
 def edits_per_record(records: DataFrame, n_context: int = 1) -> DataFrame:
     """How many records yield 0, 1, 2, ... edits (one per hunk)."""
     counted = records.select(
-        F.size(grouped_opcodes(lines("before"), lines("after"), n_context)).cast("int").alias("n_edits")
+        F.size(grouped_opcodes(F.col("before"), F.col("after"), n_context)).cast("int").alias("n_edits")
     )
     return counted.groupBy("n_edits").agg(F.count(F.lit(1)).alias("records"))
 

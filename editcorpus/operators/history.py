@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import stable_hash
+from editcorpus.operators.ranking import count_below, with_global_rank
 
 ORDER_COLS = ("rev_ts", "rev_id")
 
@@ -36,23 +37,6 @@ SAMPLES_PER_BUCKET = 16
 _SAMPLE_SCALE = 1 << 20
 
 
-def _count_below(bounds: Column, value: Column) -> Column:
-    """Binary search: how many elements of the sorted ``bounds`` are < value."""
-    init = F.struct(F.lit(0).alias("lo"), F.size(bounds).alias("hi"))
-
-    def step(acc: Column, _: Column) -> Column:
-        mid = ((acc["lo"] + acc["hi"]) / 2).cast("int")
-        go_right = F.element_at(bounds, mid + 1) < value
-        return F.when(acc["lo"] >= acc["hi"], acc).otherwise(
-            F.struct(
-                F.when(go_right, mid + 1).otherwise(acc["lo"]).alias("lo"),
-                F.when(go_right, acc["hi"]).otherwise(mid).alias("hi"),
-            )
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(32)), init, step, lambda acc: acc["lo"])
-
-
 def hot_page_bounds(revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """``(page_id, bounds)`` for pages with more than ``rows_per_bucket`` rows.
 
@@ -98,7 +82,7 @@ def _with_bucket(df: DataFrame, bounds: DataFrame) -> DataFrame:
     return joined.withColumn(
         "bucket",
         F.when(F.col("bounds").isNull(), F.lit(0)).otherwise(
-            _count_below(F.col("bounds"), F.col("rev_ts"))
+            count_below(F.col("bounds"), F.col("rev_ts"))
         ),
     ).drop("bounds")
 
@@ -127,6 +111,31 @@ def _bucket_edges(revisions: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def has_hot_pages(revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
+    """Whether any page has more than ``rows_per_bucket`` delivered rows.
+
+    Reads only ``page_id``; the answer is one row at most.
+    """
+    counts = revisions.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") > rows_per_bucket).limit(1).count() > 0
+
+
+def _plain_history(revisions: DataFrame) -> DataFrame:
+    """The history window when no page needs splitting: one shuffle by page."""
+    w = Window.partitionBy("page_id").orderBy(*ORDER_COLS)
+    rows = revisions.select(
+        "*",
+        F.lag("rev_id").over(w).alias("prev_rev_id"),
+        F.lag("text").over(w).alias("prev_text"),
+    ).where(F.col("prev_rev_id").isNull() | (F.col("prev_rev_id") != F.col("rev_id")))
+    return rows.select(
+        *revisions.columns,
+        F.row_number().over(w).cast("int").alias("seq"),
+        "prev_rev_id",
+        "prev_text",
+    )
+
+
 def ordered_history(
     revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
 ) -> DataFrame:
@@ -136,6 +145,8 @@ def ordered_history(
     ``prev_rev_id`` and ``prev_text`` (NULL for a page's first revision).
     All input columns are kept; ``ingest_ts`` is that of one delivery.
     """
+    if not has_hot_pages(revisions, rows_per_bucket):
+        return _plain_history(revisions)
     bounds = hot_page_bounds(revisions, rows_per_bucket)
     edges = _bucket_edges(revisions, bounds)
     carry = edges.where(F.col("next_bucket").isNotNull()).select(

@@ -52,15 +52,23 @@ def dropped_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def diff_pairs(pairs: DataFrame, n_context: int = 2) -> DataFrame:
-    """Changed pairs with their line arrays and grouped opcodes (``hunks``)."""
-    changed = changed_pairs(pairs).select(
-        *[c for c in pairs.columns],
+    """Changed pairs with their line arrays and grouped opcodes (``hunks``).
+
+    The diff runs once per pair that has both texts; pairs whose line
+    lists are equal come back with no hunks and are dropped, so no
+    separate line comparison is needed.
+    """
+    present = pairs.where(F.col("old_text").isNotNull() & F.col("new_text").isNotNull())
+    diffed = present.select(
+        *pairs.columns,
+        grouped_opcodes(F.col("old_text"), F.col("new_text"), n_context).alias("hunks"),
+    )
+    return diffed.where(F.size("hunks") > 0).select(
+        "*",
         lines("old_text").alias("old_lines"),
         lines("new_text").alias("new_lines"),
+        F.size("hunks").alias("n_hunks"),
     )
-    return changed.select(
-        "*", grouped_opcodes(F.col("old_lines"), F.col("new_lines"), n_context).alias("hunks")
-    ).select("*", F.size("hunks").alias("n_hunks"))
 
 
 def _explode_hunks(diffed: DataFrame, keep: list[str]) -> DataFrame:
@@ -190,33 +198,23 @@ def hunks_per_pair(pairs: DataFrame, n_context: int = 2) -> DataFrame:
 def pair_outcomes(pairs: DataFrame, n_context: int = 2) -> DataFrame:
     """Per pair: missing, unchanged or changed, with hunk and block counts.
 
-    Pairs that need no diff skip the Python step; their counts are 0.
+    Pairs with a missing text skip the Python step; the diff of the others
+    decides between changed (some hunk) and unchanged (none).
     """
-    missing = F.col("old_text").isNull() | F.col("new_text").isNull()
-    tagged = pairs.select(
-        *PAIR_KEY,
-        "old_text",
-        "new_text",
-        F.when(missing, F.lit("missing"))
-        .when(~_lines_differ(), F.lit("unchanged"))
-        .otherwise(F.lit("changed"))
-        .alias("outcome"),
+    present = F.col("old_text").isNotNull() & F.col("new_text").isNotNull()
+    diffed = pairs.where(present).select(
+        *PAIR_KEY, grouped_opcodes(F.col("old_text"), F.col("new_text"), n_context).alias("hunks")
     )
-    changed = tagged.where(F.col("outcome") == "changed").select(
+    counted = diffed.select(
         *PAIR_KEY,
-        "outcome",
-        lines("old_text").alias("old_lines"),
-        lines("new_text").alias("new_lines"),
+        F.when(F.size("hunks") > 0, F.lit("changed")).otherwise(F.lit("unchanged")).alias("outcome"),
+        F.size("hunks").alias("n_hunks"),
+        _block_count().alias("n_blocks"),
     )
-    diffed = changed.select(
-        *PAIR_KEY,
-        "outcome",
-        grouped_opcodes(F.col("old_lines"), F.col("new_lines"), n_context).alias("hunks"),
-    ).select(*PAIR_KEY, "outcome", F.size("hunks").alias("n_hunks"), _block_count().alias("n_blocks"))
-    rest = tagged.where(F.col("outcome") != "changed").select(
-        *PAIR_KEY, "outcome", F.lit(0).alias("n_hunks"), F.lit(0).alias("n_blocks")
+    missing = pairs.where(~present).select(
+        *PAIR_KEY, F.lit("missing").alias("outcome"), F.lit(0).alias("n_hunks"), F.lit(0).alias("n_blocks")
     )
-    return diffed.unionByName(rest)
+    return counted.unionByName(missing)
 
 
 def record_chars() -> F.Column:
