@@ -120,7 +120,7 @@ def collate(df: DataFrame, pad_id: int = EOS_ID, side: str = "right", col: str =
         padded, mask = F.concat(ids, pad), F.concat(ones, zeros)
     else:
         padded, mask = F.concat(pad, ids), F.concat(zeros, ones)
-    out = with_l.withColumn(col, padded).withColumn("attention_mask", mask)
+    out = with_l.withColumns({col: padded, "attention_mask": mask})
     return out.withColumn(
         "labels",
         F.transform(F.col(col), lambda x: F.when(x == pad_id, F.lit(IGNORE_LABEL)).otherwise(x)),
