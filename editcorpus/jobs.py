@@ -59,26 +59,118 @@ def load_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.load_revisions(revisions_of(spark, tables_dir))
 
 
+# DuckDB statement of what load_revisions returns with its defaults:
+# one row per revision with its 1-based position in the page.
+LOAD_REVISIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions)
+SELECT rev_id, page_id, title, rev_ts, comment, text,
+       CAST(row_number() OVER (PARTITION BY page_id ORDER BY rev_ts, rev_id) AS INTEGER) AS seq
+FROM r
+"""
+
+
 def revision_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every revision paired with its page's next revision."""
     return H.pair_revisions(revisions_of(spark, tables_dir))
 
 
+# DuckDB statement of what revision_pairs returns with its defaults:
+# each revision with the next of its page.
+REVISION_PAIRS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+n AS (
+  SELECT page_id, rev_id, text,
+         lead(rev_id) OVER w AS new_rev_id, lead(title) OVER w AS new_title,
+         lead(comment) OVER w AS new_comment, lead(text) OVER w AS new_text
+  FROM r WINDOW w AS (PARTITION BY page_id ORDER BY rev_ts, rev_id)
+)
+SELECT page_id, rev_id AS old_rev_id, new_rev_id, new_title AS title,
+       new_comment AS revision_comment, text AS old_text, new_text
+FROM n WHERE new_rev_id IS NOT NULL
+"""
+
+
 def changed_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent pairs that have both texts and differ in their lines."""
     return K.changed_pairs(H.pair_revisions(revisions_of(spark, tables_dir)))
 
 
+# DuckDB statement of what changed_pairs returns with its defaults:
+# pairs with both texts whose line lists differ.
+CHANGED_PAIRS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+n AS (
+  SELECT page_id, rev_id, text,
+         lead(rev_id) OVER w AS new_rev_id, lead(title) OVER w AS new_title,
+         lead(comment) OVER w AS new_comment, lead(text) OVER w AS new_text
+  FROM r WINDOW w AS (PARTITION BY page_id ORDER BY rev_ts, rev_id)
+),
+s AS (
+  SELECT *, regexp_split_to_array(text, '\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]') AS os,
+            regexp_split_to_array(new_text, '\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]') AS ns
+  FROM n WHERE new_rev_id IS NOT NULL
+),
+p AS (
+  SELECT *, CASE WHEN os[len(os)] = '' THEN os[1:len(os) - 1] ELSE os END AS old_lines,
+            CASE WHEN ns[len(ns)] = '' THEN ns[1:len(ns) - 1] ELSE ns END AS new_lines
+  FROM s
+)
+SELECT page_id, rev_id AS old_rev_id, new_rev_id, new_title AS title,
+       new_comment AS revision_comment, text AS old_text, new_text
+FROM p
+WHERE text IS NOT NULL AND new_text IS NOT NULL AND old_lines <> new_lines
+"""
+
+
 def dropped_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent pairs a corpus build leaves out, with the reason."""
     return K.dropped_pairs(H.pair_revisions(revisions_of(spark, tables_dir)))
 
 
+# DuckDB statement of what dropped_pairs returns with its defaults:
+# pairs a corpus build leaves out and why.
+DROPPED_PAIRS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+n AS (
+  SELECT page_id, rev_id, text,
+         lead(rev_id) OVER w AS new_rev_id, lead(title) OVER w AS new_title,
+         lead(comment) OVER w AS new_comment, lead(text) OVER w AS new_text
+  FROM r WINDOW w AS (PARTITION BY page_id ORDER BY rev_ts, rev_id)
+),
+s AS (
+  SELECT *, regexp_split_to_array(text, '\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]') AS os,
+            regexp_split_to_array(new_text, '\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]') AS ns
+  FROM n WHERE new_rev_id IS NOT NULL
+),
+p AS (
+  SELECT *, CASE WHEN os[len(os)] = '' THEN os[1:len(os) - 1] ELSE os END AS old_lines,
+            CASE WHEN ns[len(ns)] = '' THEN ns[1:len(ns) - 1] ELSE ns END AS new_lines
+  FROM s
+)
+SELECT page_id, rev_id AS old_rev_id, new_rev_id,
+       CASE WHEN text IS NULL AND new_text IS NULL THEN 'missing_both'
+            WHEN text IS NULL THEN 'missing_old'
+            WHEN new_text IS NULL THEN 'missing_new'
+            ELSE 'unchanged' END AS reason
+FROM p
+WHERE text IS NULL OR new_text IS NULL OR old_lines = new_lines
+"""
+
+
 def first_revisions(spark: SparkSession, tables_dir: str, n: int | None = 1000) -> DataFrame:
     """Each page's oldest ``n`` revisions."""
     return H.first_revisions(revisions_of(spark, tables_dir), n)
 
 
+# DuckDB statement of what first_revisions returns with its defaults:
+# each page's oldest 1,000 revisions (the default cap).
+FIRST_REVISIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+q AS (SELECT *, CAST(row_number() OVER (PARTITION BY page_id ORDER BY rev_ts, rev_id) AS INTEGER) AS seq FROM r)
+SELECT rev_id, page_id, seq, rev_ts, comment, text FROM q WHERE seq <= 1000
+"""
+
+
 def _requests(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
     return SR.scan_page_list(spark, source(spark, tables_dir, "page_list")).where(
         F.col("list_name") == list_name
@@ -94,17 +186,57 @@ def select_pages(spark: SparkSession, tables_dir: str, list_name: str = "small")
     )
 
 
+# DuckDB statement of what select_pages returns with its defaults:
+# whole histories of the pages the 'small' request list names.
+SELECT_PAGES_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+chosen AS (
+  SELECT DISTINCT page_id FROM revisions
+  WHERE title IN (SELECT title FROM page_list WHERE list_name = 'small')
+)
+SELECT rev_id, page_id, title, rev_ts, comment, text
+FROM r WHERE page_id IN (SELECT page_id FROM chosen)
+"""
+
+
 def revision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct revisions per page and the page's latest title."""
     return H.revision_counts(revisions_of(spark, tables_dir))
 
 
+# DuckDB statement of what revision_counts returns with its defaults:
+# distinct revisions per page with the latest title.
+REVISION_COUNTS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+q AS (
+  SELECT page_id, title, count(*) OVER (PARTITION BY page_id) AS n_revisions,
+         row_number() OVER (PARTITION BY page_id ORDER BY rev_ts DESC, rev_id DESC) AS k
+  FROM r
+)
+SELECT page_id, title, n_revisions FROM q WHERE k = 1
+"""
+
+
 def sample_pages(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """Whole histories of ``n`` reproducibly drawn pages."""
     chosen = H.sample_pages(revisions_of(spark, tables_dir), n, seed)
     return H.distinct_revisions(chosen).select("rev_id", "page_id", "rev_ts", "comment", "text")
 
 
+# DuckDB statement of what sample_pages returns with its defaults:
+# histories of the 1,000 pages with the smallest seed-0 hash.
+SAMPLE_PAGES_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+h AS (
+  SELECT page_id, ('0x' || substr(md5('0:' || CAST(page_id AS VARCHAR)), 1, 15))::BIGINT AS hash
+  FROM (SELECT DISTINCT page_id FROM revisions)
+),
+chosen AS (SELECT page_id FROM h ORDER BY hash, page_id LIMIT 1000)
+SELECT rev_id, page_id, rev_ts, comment, text
+FROM r WHERE page_id IN (SELECT page_id FROM chosen)
+"""
+
+
 def sample_articles(
     spark: SparkSession,
     tables_dir: str,
@@ -117,11 +249,36 @@ def sample_articles(
     return H.sample_articles(articles, n, seed, namespaces)
 
 
+# DuckDB statement of what sample_articles returns with its defaults:
+# the 1,000 non-redirect pages with the smallest seed-0 hash.
+SAMPLE_ARTICLES_SQL = r"""
+SELECT page_id, title, hash FROM (
+  SELECT page_id, title, ('0x' || substr(md5('0:' || CAST(page_id AS VARCHAR)), 1, 15))::BIGINT AS hash
+  FROM articles WHERE NOT is_redirect
+) ORDER BY hash, page_id LIMIT 1000
+"""
+
+
 def top_pages_by_revisions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` pages with the longest histories."""
     return H.top_pages_by_revisions(revisions_of(spark, tables_dir), k)
 
 
+# DuckDB statement of what top_pages_by_revisions returns with its defaults:
+# the 10 pages with the most distinct revisions.
+TOP_PAGES_BY_REVISIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, comment, text FROM revisions),
+p AS (
+  SELECT page_id, count(*) AS n_revisions, CAST(sum(coalesce(length(text), 0)) AS BIGINT) AS text_chars
+  FROM r GROUP BY page_id
+),
+k AS (SELECT *, CAST(row_number() OVER (ORDER BY n_revisions DESC, page_id) AS INTEGER) AS rank FROM p)
+SELECT rank, page_id, n_revisions, text_chars,
+       n_revisions / (SELECT count(*) FROM r) AS share
+FROM k WHERE rank <= 10
+"""
+
+
 # -------------------------------------------------------------------- diffs
 
 
@@ -284,6 +441,22 @@ def scan_diff_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_records(spark, tables_dir)
 
 
+# DuckDB statement of what scan_diff_corpus returns with its defaults:
+# records keyed by file name, with ids parsed from canonical names.
+SCAN_DIFF_CORPUS_SQL = r"""
+WITH c AS (SELECT regexp_replace(file_name, '\.json$', '') AS record_id, * FROM diff_files)
+SELECT record_id,
+       CASE WHEN regexp_full_match(record_id, 'page[0-9]+_rev[0-9]+_rev[0-9]+')
+            THEN TRY_CAST(regexp_extract(record_id, '^page([0-9]+)_', 1) AS BIGINT) END AS page_id,
+       CASE WHEN regexp_full_match(record_id, 'page[0-9]+_rev[0-9]+_rev[0-9]+')
+            THEN TRY_CAST(regexp_extract(record_id, '_rev([0-9]+)_', 1) AS BIGINT) END AS old_rev_id,
+       CASE WHEN regexp_full_match(record_id, 'page[0-9]+_rev[0-9]+_rev[0-9]+')
+            THEN TRY_CAST(regexp_extract(record_id, '_rev([0-9]+)$', 1) AS BIGINT) END AS new_rev_id,
+       before, after, diff_text, title, revision_comment
+FROM c
+"""
+
+
 def unified_diff_lines(spark: SparkSession, tables_dir: str, n_context: int = 3) -> DataFrame:
     """Unified diff lines of every record's before against its after."""
     return E.unified_diff_lines(corpus_records(spark, tables_dir), n_context)
@@ -401,6 +574,24 @@ def length_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of what length_features returns with its defaults:
+# the five length measures of every record.
+LENGTH_FEATURES_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(file_name, '\.json$', '') AS record_id, before, after,
+         CAST(length(before) AS INTEGER) AS before_len, CAST(length(after) AS INTEGER) AS after_len
+  FROM diff_files
+),
+f AS (
+  SELECT *, before_len + after_len AS total_len, abs(after_len - before_len) AS diff_len,
+         CASE WHEN greatest(before_len, after_len) = 0 THEN NULL
+              ELSE abs(after_len - before_len) / greatest(before_len, after_len) END AS diff_len_norm
+  FROM c
+)
+SELECT record_id, before_len, after_len, total_len, diff_len, diff_len_norm FROM f
+"""
+
+
 def length_histogram(spark: SparkSession, tables_dir: str, metric: str = "before_len", bins: int = 100) -> DataFrame:
     """Equal-width histogram of one length measure (before_len pools both sides)."""
     cols = ["before_len", "after_len"] if metric == "before_len" else [metric]
@@ -408,6 +599,33 @@ def length_histogram(spark: SparkSession, tables_dir: str, metric: str = "before
     return P.histogram(values, bins).drop("metric")
 
 
+# DuckDB statement of what length_histogram returns with its defaults:
+# 100 equal-width bins of before and after lengths, pooled.
+LENGTH_HISTOGRAM_SQL = r"""
+WITH vals AS (
+  SELECT CAST(length(before) AS DOUBLE) AS v FROM diff_files
+  UNION ALL SELECT CAST(length(after) AS DOUBLE) FROM diff_files
+),
+b AS (
+  SELECT *, CASE WHEN hi0 = lo0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+            CASE WHEN hi0 = lo0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM (SELECT CAST(min(v) AS DOUBLE) AS lo0, CAST(max(v) AS DOUBLE) AS hi0 FROM vals)
+),
+e AS (
+  SELECT v, lo, (hi - lo) / 100 AS w,
+         least(greatest(CAST(floor((v - lo) / ((hi - lo) / 100)) AS INTEGER), 0), 99) AS b0
+  FROM vals, b
+),
+e2 AS (SELECT v, lo, w, CASE WHEN v < lo + b0 * w THEN b0 - 1 ELSE b0 END AS b1 FROM e),
+e3 AS (SELECT CASE WHEN b1 < 99 AND v >= lo + (b1 + 1) * w THEN b1 + 1 ELSE b1 END AS bin FROM e2),
+counts AS (SELECT bin, count(*) AS n FROM e3 GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * ((b.hi - b.lo) / 100) AS lo,
+       b.lo + (g.bin + 1) * ((b.hi - b.lo) / 100) AS hi, coalesce(counts.n, 0) AS count
+FROM (SELECT unnest(range(100)) AS bin) g CROSS JOIN b LEFT JOIN counts ON counts.bin = g.bin
+WHERE b.lo IS NOT NULL
+"""
+
+
 def profile_corpus(spark: SparkSession, tables_dir: str, bins: int = 100) -> DataFrame:
     """Stores per-record length features, then histograms every plotted measure."""
     path = output_dir(spark, "length_features")
@@ -426,6 +644,30 @@ def token_length_histogram(spark: SparkSession, tables_dir: str, bins: int = 100
     return P.column_histogram(token_sequences(spark, tables_dir), F.size("input_ids"), bins)
 
 
+# DuckDB statement of what token_length_histogram returns with its defaults:
+# 100 equal-width bins of token sequence lengths.
+TOKEN_LENGTH_HISTOGRAM_SQL = r"""
+WITH vals AS (SELECT CAST(len(input_ids) AS DOUBLE) AS v FROM token_sequences),
+b AS (
+  SELECT *, CASE WHEN hi0 = lo0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+            CASE WHEN hi0 = lo0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM (SELECT CAST(min(v) AS DOUBLE) AS lo0, CAST(max(v) AS DOUBLE) AS hi0 FROM vals)
+),
+e AS (
+  SELECT v, lo, (hi - lo) / 100 AS w,
+         least(greatest(CAST(floor((v - lo) / ((hi - lo) / 100)) AS INTEGER), 0), 99) AS b0
+  FROM vals, b
+),
+e2 AS (SELECT v, lo, w, CASE WHEN v < lo + b0 * w THEN b0 - 1 ELSE b0 END AS b1 FROM e),
+e3 AS (SELECT CASE WHEN b1 < 99 AND v >= lo + (b1 + 1) * w THEN b1 + 1 ELSE b1 END AS bin FROM e2),
+counts AS (SELECT bin, count(*) AS n FROM e3 GROUP BY bin)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + g.bin * ((b.hi - b.lo) / 100) AS lo,
+       b.lo + (g.bin + 1) * ((b.hi - b.lo) / 100) AS hi, coalesce(counts.n, 0) AS count
+FROM (SELECT unnest(range(100)) AS bin) g CROSS JOIN b LEFT JOIN counts ON counts.bin = g.bin
+WHERE b.lo IS NOT NULL
+"""
+
+
 def diff_len_band(
     spark: SparkSession,
     tables_dir: str,
@@ -441,12 +683,49 @@ def diff_len_band(
     )
 
 
+# DuckDB statement of what diff_len_band returns with its defaults:
+# records with diff_len from 30,000 to 40,000.
+DIFF_LEN_BAND_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(file_name, '\.json$', '') AS record_id, before, after,
+         CAST(length(before) AS INTEGER) AS before_len, CAST(length(after) AS INTEGER) AS after_len
+  FROM diff_files
+),
+f AS (
+  SELECT *, before_len + after_len AS total_len, abs(after_len - before_len) AS diff_len,
+         CASE WHEN greatest(before_len, after_len) = 0 THEN NULL
+              ELSE abs(after_len - before_len) / greatest(before_len, after_len) END AS diff_len_norm
+  FROM c
+)
+SELECT record_id, before_len, after_len, total_len, diff_len, before, after
+FROM f WHERE diff_len BETWEEN 30000 AND 40000
+"""
+
+
 def total_len_outliers(spark: SparkSession, tables_dir: str, min_total: int = 30000) -> DataFrame:
     """Records whose two passages together exceed ``min_total`` code points."""
     feats = P.length_features(corpus_records(spark, tables_dir))
     return feats.where(F.col("total_len") > min_total).select("record_id", "total_len", "diff_len")
 
 
+# DuckDB statement of what total_len_outliers returns with its defaults:
+# records whose sides exceed 30,000 code points together.
+TOTAL_LEN_OUTLIERS_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(file_name, '\.json$', '') AS record_id, before, after,
+         CAST(length(before) AS INTEGER) AS before_len, CAST(length(after) AS INTEGER) AS after_len
+  FROM diff_files
+),
+f AS (
+  SELECT *, before_len + after_len AS total_len, abs(after_len - before_len) AS diff_len,
+         CASE WHEN greatest(before_len, after_len) = 0 THEN NULL
+              ELSE abs(after_len - before_len) / greatest(before_len, after_len) END AS diff_len_norm
+  FROM c
+)
+SELECT record_id, total_len, diff_len FROM f WHERE total_len > 30000
+"""
+
+
 def band_row_at(
     spark: SparkSession,
     tables_dir: str,
@@ -463,6 +742,26 @@ def band_row_at(
     return rows.select("rank", "record_id", "diff_len", "before", "after")
 
 
+# DuckDB statement of what band_row_at returns with its defaults:
+# record 200 (0-based, by record_id) of the diff_len 0 to 5,000 band.
+BAND_ROW_AT_SQL = r"""
+WITH c AS (
+  SELECT regexp_replace(file_name, '\.json$', '') AS record_id, before, after,
+         CAST(length(before) AS INTEGER) AS before_len, CAST(length(after) AS INTEGER) AS after_len
+  FROM diff_files
+),
+f AS (
+  SELECT *, before_len + after_len AS total_len, abs(after_len - before_len) AS diff_len,
+         CASE WHEN greatest(before_len, after_len) = 0 THEN NULL
+              ELSE abs(after_len - before_len) / greatest(before_len, after_len) END AS diff_len_norm
+  FROM c
+),
+k AS (SELECT *, CAST(row_number() OVER (ORDER BY record_id) - 1 AS INTEGER) AS rank
+      FROM f WHERE diff_len BETWEEN 0 AND 5000)
+SELECT rank, record_id, diff_len, before, after FROM k WHERE rank = 200
+"""
+
+
 def band_row_diff(
     spark: SparkSession,
     tables_dir: str,
@@ -520,6 +819,14 @@ def filter_token_length(spark: SparkSession, tables_dir: str, max_length: int =
     return kept.select("seq_id", F.size("input_ids").cast("int").alias("n_tokens"), "input_ids")
 
 
+# DuckDB statement of what filter_token_length returns with its defaults:
+# sequences of at most 1,025 ids.
+FILTER_TOKEN_LENGTH_SQL = r"""
+SELECT seq_id, CAST(len(input_ids) AS INTEGER) AS n_tokens, input_ids
+FROM token_sequences WHERE len(input_ids) <= 1025
+"""
+
+
 def token_filter_counts(spark: SparkSession, tables_dir: str, max_length: int = 1024) -> DataFrame:
     """Rows and tokens before and after the token-length filter."""
     n = token_sequences(spark, tables_dir).select(F.size("input_ids").alias("n"))
@@ -532,6 +839,16 @@ def token_filter_counts(spark: SparkSession, tables_dir: str, max_length: int =
     )
 
 
+# DuckDB statement of what token_filter_counts returns with its defaults:
+# rows and tokens before and after the 1,025-id limit.
+TOKEN_FILTER_COUNTS_SQL = r"""
+SELECT count(*) AS rows_before, count(*) FILTER (WHERE len(input_ids) <= 1025) AS rows_after,
+       CAST(coalesce(sum(len(input_ids)), 0) AS BIGINT) AS tokens_before,
+       CAST(coalesce(sum(len(input_ids)) FILTER (WHERE len(input_ids) <= 1025), 0) AS BIGINT) AS tokens_after
+FROM token_sequences
+"""
+
+
 def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.01, seed: int = 41) -> DataFrame:
     """Exact-size reproducible split, stored partitioned by split."""
     split = T.exact_split(token_sequences(spark, tables_dir), ["seq_id"], test_size, seed)
@@ -540,6 +857,20 @@ def train_test_split(spark: SparkSession, tables_dir: str, test_size: float = 0.
     return spark.read.parquet(path).select("seq_id", "split")
 
 
+# DuckDB statement of what train_test_split returns with its defaults:
+# ceil(1 % of rows) with the smallest seed-41 hash are test.
+TRAIN_TEST_SPLIT_SQL = r"""
+WITH h AS (
+  SELECT seq_id, ('0x' || substr(md5('41:' || CAST(seq_id AS VARCHAR)), 1, 15))::BIGINT AS hash
+  FROM token_sequences
+),
+k AS (SELECT seq_id, row_number() OVER (ORDER BY hash, seq_id) AS rk FROM h)
+SELECT seq_id,
+       CASE WHEN rk <= ceil(0.01 * (SELECT count(*) FROM token_sequences)) THEN 'test' ELSE 'train' END AS split
+FROM k
+"""
+
+
 def hash_threshold_split(spark: SparkSession, tables_dir: str, test_size: float = 0.01, seed: int = 41) -> DataFrame:
     """Split by a hash threshold, without ordering."""
     return T.threshold_split(token_sequences(spark, tables_dir), ["seq_id"], test_size, seed).select(
@@ -547,6 +878,17 @@ def hash_threshold_split(spark: SparkSession, tables_dir: str, test_size: float
     )
 
 
+# DuckDB statement of what hash_threshold_split returns with its defaults:
+# test when the seed-41 hash lies below 1 % of the 60-bit range.
+HASH_THRESHOLD_SPLIT_SQL = r"""
+SELECT seq_id,
+       CASE WHEN ('0x' || substr(md5('41:' || CAST(seq_id AS VARCHAR)), 1, 15))::BIGINT
+                 < CAST(floor(0.01 * pow(2, 60)) AS BIGINT)
+            THEN 'test' ELSE 'train' END AS split
+FROM token_sequences
+"""
+
+
 def collate_batches(
     spark: SparkSession, tables_dir: str, batch_size: int = 8, pad_id: int = T.EOS_ID, side: str = "right"
 ) -> DataFrame:
@@ -557,6 +899,28 @@ def collate_batches(
     )
 
 
+# DuckDB statement of what collate_batches returns with its defaults:
+# batches of 8 by seq_id, right-padded with id 50256.
+COLLATE_BATCHES_SQL = r"""
+WITH k AS (
+  SELECT seq_id, input_ids, row_number() OVER (ORDER BY seq_id) - 1 AS rk FROM token_sequences
+),
+b AS (
+  SELECT seq_id, input_ids, CAST(rk // 8 AS BIGINT) AS batch_id, CAST(rk % 8 AS INTEGER) AS pos,
+         max(len(input_ids)) OVER (PARTITION BY rk // 8) AS l
+  FROM k
+),
+p AS (
+  SELECT batch_id, pos, seq_id, list_resize(input_ids, l, 50256) AS padded,
+         list_resize([1 for x in input_ids], l, 0) AS attention_mask
+  FROM b
+)
+SELECT batch_id, pos, seq_id, padded AS input_ids, attention_mask,
+       [CASE WHEN x = 50256 THEN -100 ELSE x END for x in padded] AS labels
+FROM p
+"""
+
+
 def batch_padding_stats(spark: SparkSession, tables_dir: str, batch_size: int = 8) -> DataFrame:
     """Padding waste per batch."""
     lens = token_sequences(spark, tables_dir).select("seq_id", F.size("input_ids").alias("n"))
@@ -574,6 +938,29 @@ def batch_padding_stats(spark: SparkSession, tables_dir: str, batch_size: int =
     )
 
 
+# DuckDB statement of what batch_padding_stats returns with its defaults:
+# padding waste of each batch of 8.
+BATCH_PADDING_STATS_SQL = r"""
+WITH k AS (
+  SELECT seq_id, input_ids, row_number() OVER (ORDER BY seq_id) - 1 AS rk FROM token_sequences
+),
+b AS (
+  SELECT seq_id, input_ids, CAST(rk // 8 AS BIGINT) AS batch_id, CAST(rk % 8 AS INTEGER) AS pos,
+         max(len(input_ids)) OVER (PARTITION BY rk // 8) AS l
+  FROM k
+),
+s AS (
+  SELECT batch_id, CAST(count(*) AS INTEGER) AS n_rows, CAST(max(len(input_ids)) AS INTEGER) AS max_len,
+         CAST(sum(len(input_ids)) AS BIGINT) AS real_tokens
+  FROM b GROUP BY batch_id
+)
+SELECT batch_id, n_rows, max_len, real_tokens,
+       CAST(n_rows * max_len - real_tokens AS BIGINT) AS pad_tokens,
+       (n_rows * max_len - real_tokens) / (n_rows * max_len) AS pad_share
+FROM s
+"""
+
+
 def truncate_at_stop(spark: SparkSession, tables_dir: str, stops: list[tuple[int, ...]] | None = None) -> DataFrame:
     """Generated ids cut after the first completed stop sequence."""
     return T.truncate_at_stop(generations(spark, tables_dir), stops).select(
@@ -581,6 +968,26 @@ def truncate_at_stop(spark: SparkSession, tables_dir: str, stops: list[tuple[int
     )
 
 
+# DuckDB statement of what truncate_at_stop returns with its defaults:
+# outputs cut after the first '</AFTER>' id sequence.
+TRUNCATE_AT_STOP_SQL = r"""
+WITH e AS (
+  SELECT gen_id, min(e) AS cut FROM (
+    SELECT gen_id, output_ids, unnest(range(4, len(output_ids) + 1)) AS e
+    FROM generations WHERE output_ids IS NOT NULL
+  ) WHERE output_ids[e - 3:e] = [3556, 8579, 5781, 29]
+  GROUP BY gen_id
+),
+c AS (
+  SELECT g.gen_id, g.model, len(g.output_ids) AS orig_len,
+         CASE WHEN e.cut IS NULL THEN g.output_ids ELSE g.output_ids[1:e.cut] END AS output_ids,
+         e.cut IS NOT NULL AS stopped
+  FROM generations g LEFT JOIN e ON e.gen_id = g.gen_id
+)
+SELECT gen_id, output_ids, stopped, CAST(len(output_ids) AS INTEGER) AS n_kept FROM c
+"""
+
+
 def stop_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: runs, failures, stops, stop rate and tokens removed by truncation."""
     cut = T.truncate_at_stop(generations(spark, tables_dir))
@@ -597,6 +1004,31 @@ def stop_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of what stop_rate_by_model returns with its defaults:
+# per model: runs, failures, stops and tokens cut.
+STOP_RATE_BY_MODEL_SQL = r"""
+WITH e AS (
+  SELECT gen_id, min(e) AS cut FROM (
+    SELECT gen_id, output_ids, unnest(range(4, len(output_ids) + 1)) AS e
+    FROM generations WHERE output_ids IS NOT NULL
+  ) WHERE output_ids[e - 3:e] = [3556, 8579, 5781, 29]
+  GROUP BY gen_id
+),
+c AS (
+  SELECT g.gen_id, g.model, len(g.output_ids) AS orig_len,
+         CASE WHEN e.cut IS NULL THEN g.output_ids ELSE g.output_ids[1:e.cut] END AS output_ids,
+         e.cut IS NOT NULL AS stopped
+  FROM generations g LEFT JOIN e ON e.gen_id = g.gen_id
+)
+SELECT model, count(*) AS n_runs, count(*) FILTER (WHERE output_ids IS NULL) AS n_failed,
+       count(*) FILTER (WHERE stopped) AS n_stopped,
+       CASE WHEN count(output_ids) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE stopped) / count(output_ids) END AS stop_rate,
+       CAST(coalesce(sum(orig_len - len(output_ids)), 0) AS BIGINT) AS tokens_removed
+FROM c GROUP BY model
+"""
+
+
 def generation_limit_check(spark: SparkSession, tables_dir: str, max_length: int = 1024) -> DataFrame:
     """Runs whose prompt plus output exceed the total token limit."""
     g = generations(spark, tables_dir).where(F.col("output_ids").isNotNull())
@@ -606,6 +1038,16 @@ def generation_limit_check(spark: SparkSession, tables_dir: str, max_length: int
     )
 
 
+# DuckDB statement of what generation_limit_check returns with its defaults:
+# runs whose prompt and output exceed 1,024 tokens.
+GENERATION_LIMIT_CHECK_SQL = r"""
+SELECT gen_id, model, CAST(prompt_tokens + len(output_ids) AS INTEGER) AS total,
+       CAST(prompt_tokens + len(output_ids) - 1024 AS INTEGER) AS excess
+FROM generations
+WHERE output_ids IS NOT NULL AND prompt_tokens + len(output_ids) > 1024
+"""
+
+
 def generation_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run with its prompt sequence's length and a status flag."""
     lens = token_sequences(spark, tables_dir).select("seq_id", F.size("input_ids").cast("int").alias("prompt_len"))
@@ -619,6 +1061,17 @@ def generation_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("gen_id", "seq_id", "prompt_tokens", "prompt_len", status.alias("status"))
 
 
+# DuckDB statement of what generation_prompts returns with its defaults:
+# each run with its prompt length and status.
+GENERATION_PROMPTS_SQL = r"""
+SELECT g.gen_id, g.seq_id, g.prompt_tokens, CAST(len(t.input_ids) AS INTEGER) AS prompt_len,
+       CASE WHEN t.input_ids IS NULL THEN 'no_prompt'
+            WHEN len(t.input_ids) <> g.prompt_tokens THEN 'length_mismatch'
+            ELSE 'ok' END AS status
+FROM generations g LEFT JOIN token_sequences t ON t.seq_id = g.seq_id
+"""
+
+
 # ------------------------------------------------------------------- models
 
 
@@ -632,6 +1085,16 @@ def sequence_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame |
     return M.with_perplexity(M.score_with_token_model(seqs, m))
 
 
+# DuckDB statement of what sequence_perplexity returns with its defaults:
+# per-sequence loss under the default uniform model over 50,257 ids.
+SEQUENCE_PERPLEXITY_SQL = r"""
+SELECT seq_id, CAST(len(input_ids) - 1 AS INTEGER) AS n_scored,
+       (len(input_ids) - 1) * ln(50257) AS nll,
+       CASE WHEN len(input_ids) > 1 THEN exp(ln(50257)) END AS perplexity
+FROM token_sequences
+"""
+
+
 def evaluate_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
     """Token-weighted perplexity of all sequences under a token model."""
     seqs = token_sequences(spark, tables_dir)
@@ -639,6 +1102,16 @@ def evaluate_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame |
     return M.corpus_perplexity(M.score_with_token_model(seqs, m))
 
 
+# DuckDB statement of what evaluate_perplexity returns with its defaults:
+# token-weighted perplexity of all rows under the default uniform model.
+EVALUATE_PERPLEXITY_SQL = r"""
+SELECT count(*) AS n_sequences, CAST(sum(len(input_ids) - 1) AS BIGINT) AS n_tokens,
+       CASE WHEN sum(len(input_ids) - 1) > 0 THEN ln(50257) END AS mean_nll,
+       CASE WHEN sum(len(input_ids) - 1) > 0 THEN exp(ln(50257)) END AS perplexity
+FROM token_sequences
+"""
+
+
 def tokenize_examples(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token ids of every training text."""
     return M.tokenize_examples(training_set(spark, tables_dir), tokenizer_path).select(
@@ -711,6 +1184,13 @@ def export_corpus(spark: SparkSession, tables_dir: str, n_shards: int = 16) -> D
     return SC.read_export(spark, path)
 
 
+# DuckDB statement of what export_corpus returns with its defaults:
+# every stored record, unchanged.
+EXPORT_CORPUS_SQL = r"""
+SELECT file_name, before, after, diff_text, title, revision_comment FROM diff_files
+"""
+
+
 def write_diff_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes one JSON file per corpus record and reads the folder back."""
     path = output_dir(spark, "write_diff_corpus_files")
@@ -718,3 +1198,10 @@ def write_diff_corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SC.scan_diff_corpus(spark, path, layout="files").select(
         "record_id", "before", "after", "diff_text", "title", "revision_comment"
     )
+
+
+# DuckDB statement of what write_diff_corpus_files returns with its defaults:
+# every record under its key, unchanged.
+WRITE_DIFF_CORPUS_FILES_SQL = r"""
+SELECT regexp_replace(file_name, '\.json$', '') AS record_id, before, after, diff_text, title, revision_comment FROM diff_files
+"""
