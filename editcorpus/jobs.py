@@ -10,6 +10,7 @@ stored rows read back.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import stable_hash
 from editcorpus.functions.text import code_points
+from editcorpus.operators import bigram as BG
 from editcorpus.operators import examples as E
 from editcorpus.operators import history as H
 from editcorpus.operators import ranking as R
@@ -1075,14 +1077,25 @@ FROM generations g LEFT JOIN token_sequences t ON t.seq_id = g.seq_id
 # ------------------------------------------------------------------- models
 
 
-def sequence_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
-    """Per-sequence loss and perplexity under a context-free token model.
+def _scores(spark: SparkSession, seqs: DataFrame, model: DataFrame | None, model_path: str | None) -> DataFrame:
+    if model_path is not None:
+        tables, weights, n_uni = BG.load_model(spark, model_path)
+        return BG.score_rows(seqs, tables, weights, n_uni)
+    m = model if model is not None else M.uniform_token_model(spark)
+    return M.score_with_token_model(seqs, m)
+
+
+def sequence_perplexity(
+    spark: SparkSession, tables_dir: str, model: DataFrame | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Per-sequence loss and perplexity under a language model.
 
-    The default model is uniform over the 50,257-id vocabulary.
+    ``model`` is a context-free token model (``token_id, log_prob``);
+    ``model_path`` a model saved by ``fine_tune_model``.  The default is
+    uniform over the 50,257-id vocabulary.
     """
     seqs = token_sequences(spark, tables_dir)
-    m = model if model is not None else M.uniform_token_model(spark)
-    return M.with_perplexity(M.score_with_token_model(seqs, m))
+    return M.with_perplexity(_scores(spark, seqs, model, model_path))
 
 
 # DuckDB statement of what sequence_perplexity returns with its defaults:
@@ -1095,11 +1108,20 @@ FROM token_sequences
 """
 
 
-def evaluate_perplexity(spark: SparkSession, tables_dir: str, model: DataFrame | None = None) -> DataFrame:
-    """Token-weighted perplexity of all sequences under a token model."""
-    seqs = token_sequences(spark, tables_dir)
-    m = model if model is not None else M.uniform_token_model(spark)
-    return M.corpus_perplexity(M.score_with_token_model(seqs, m))
+def evaluate_perplexity(
+    spark: SparkSession,
+    tables_dir: str,
+    model: DataFrame | None = None,
+    model_path: str | None = None,
+    held_out: DataFrame | None = None,
+) -> DataFrame:
+    """Token-weighted perplexity of the held-out rows (default: all rows).
+
+    ``held_out`` is any DataFrame with ``seq_id`` and ``input_ids``, such
+    as the test split ``fine_tune_model`` stores beside its model.
+    """
+    seqs = held_out.select("seq_id", "input_ids") if held_out is not None else token_sequences(spark, tables_dir)
+    return M.corpus_perplexity(_scores(spark, seqs, model, model_path))
 
 
 # DuckDB statement of what evaluate_perplexity returns with its defaults:
@@ -1151,6 +1173,81 @@ def prepare_token_splits(
     return spark.read.parquet(f"{path}/splits").select("record_id", "edit_idx", "split", "n_tokens", "input_ids")
 
 
+def fine_tune_model(
+    spark: SparkSession,
+    tables_dir: str,
+    epochs: int = 3,
+    max_length: int = 1024,
+    test_size: float = 0.01,
+    seed: int = 41,
+    heldout_share: float = 0.1,
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """Fine-tunes an interpolated bigram model on the training split and saves it.
+
+    Rows over the token limit are dropped and the rest split exactly as
+    ``train_test_split`` does.  Counts come from the training rows outside
+    a hash-chosen ``heldout_share``; the three mixing weights (bigram,
+    unigram, ``base`` model, uniform by default) start equal and each
+    epoch takes one EM step on the held-out rows.  Returns one row per
+    epoch (0 = starting weights) with the weights, the held-out and test
+    loss and perplexity, and the folder the model was saved in; the final
+    weights are the last row's.
+    """
+    path = output_dir(spark, "fine_tune_model")
+    seqs = T.filter_token_length(token_sequences(spark, tables_dir), max_length)
+    T.exact_split(seqs, ["seq_id"], test_size, seed).write.mode("overwrite").partitionBy("split").parquet(
+        f"{path}/splits"
+    )
+    splits = spark.read.parquet(f"{path}/splits")
+    train = T.threshold_split(
+        splits.where(F.col("split") == "train").drop("split"), ["seq_id"], heldout_share, seed + 1
+    )
+    fit_rows = train.where(F.col("split") == "train").drop("split")
+    heldout = train.where(F.col("split") == "test").drop("split")
+    test = splits.where(F.col("split") == "test").drop("split")
+
+    model_path = f"{path}/model"
+    counts = BG.fit_counts(fit_rows)
+    counts["base"] = base if base is not None else BG.uniform_base(spark)
+    for name, df in counts.items():
+        df.write.mode("overwrite").parquet(f"{model_path}/{name}")
+    model = {n: spark.read.parquet(f"{model_path}/{n}") for n in counts}
+    n_uni = int(model["unigrams"].agg(F.sum("count")).first()[0] or 0)
+
+    parts = BG.pair_counts(heldout).withColumn("part", F.lit("heldout")).unionByName(
+        BG.pair_counts(test).withColumn("part", F.lit("test"))
+    )
+    probs = BG.component_probs(
+        parts, model["bigrams"], model["contexts"], model["unigrams"], model["base"], n_uni
+    )
+    probs.write.mode("overwrite").parquet(f"{path}/_em_pairs")
+    probs = spark.read.parquet(f"{path}/_em_pairs")
+
+    weights = {c: 1.0 / len(BG.COMPONENTS) for c in BG.COMPONENTS}
+    history = []
+    for epoch in range(epochs + 1):
+        stats = {r["part"]: r for r in BG.em_statistics(probs, weights, "part").collect()}
+        row = [epoch, weights["bigram"], weights["unigram"], weights["base"]]
+        for part in ("heldout", "test"):
+            st = stats.get(part)
+            n_tok = int(st["n_tokens"]) if st else 0
+            mean = float(st["nll"]) / n_tok if n_tok else None
+            row += [n_tok, mean, math.exp(mean) if mean is not None else None]
+        history.append(tuple(row) + (model_path,))
+        if epoch < epochs and "heldout" in stats:
+            weights = BG.next_weights(stats["heldout"])
+    BG.save_weights(spark, model_path, weights, n_uni)
+
+    schema = (
+        "epoch int, w_bigram double, w_unigram double, w_base double, "
+        "heldout_tokens bigint, heldout_nll double, heldout_perplexity double, "
+        "test_tokens bigint, test_nll double, test_perplexity double, model_path string"
+    )
+    spark.createDataFrame(history, schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/history").orderBy("epoch")
+
+
 def generate_edits(spark: SparkSession, tables_dir: str, factory=None, batch_size: int = 8) -> DataFrame:
     """Prompt, generated text and actual text for every edit of the corpus.
 
