@@ -728,6 +728,45 @@ SELECT record_id, total_len, diff_len FROM f WHERE total_len > 30000
 """
 
 
+def corpus_length_outliers_by_page(spark: SparkSession, tables_dir: str, min_total: int = 30000) -> DataFrame:
+    """Per page: records, records over ``min_total`` code points, longest record and text share.
+
+    Shows which pages produce the longest corpus records, to decide per-page
+    caps before a build.  Records whose key names no page are grouped under
+    a NULL ``page_id``; ``char_share`` is the page's part of all record text.
+    """
+    feats = P.length_features(corpus_records(spark, tables_dir))
+    per_page = feats.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("total_len") > min_total).alias("n_outliers"),
+        F.max("total_len").cast("int").alias("max_total_len"),
+        F.sum("total_len").cast("bigint").alias("total_chars"),
+    )
+    # One row: the corpus-wide character total.
+    total = feats.agg(F.sum("total_len").cast("double").alias("_all"))
+    return per_page.crossJoin(F.broadcast(total)).select(
+        "page_id", "n_records", "n_outliers", "max_total_len", "total_chars",
+        F.try_divide(F.col("total_chars").cast("double"), F.col("_all")).alias("char_share"),
+    )
+
+
+# DuckDB statement of what corpus_length_outliers_by_page returns with its defaults:
+# per page, records, records over 30,000 code points, longest record and text share.
+CORPUS_LENGTH_OUTLIERS_BY_PAGE_SQL = r"""
+WITH c AS (
+  SELECT CASE WHEN regexp_full_match(rid, 'page[0-9]+_rev[0-9]+_rev[0-9]+')
+              THEN TRY_CAST(regexp_extract(rid, '^page([0-9]+)_', 1) AS BIGINT) END AS page_id,
+         length(before) + length(after) AS total_len
+  FROM (SELECT regexp_replace(file_name, '\.json$', '') AS rid, before, after FROM diff_files)
+)
+SELECT page_id, count(*) AS n_records, count(*) FILTER (WHERE total_len > 30000) AS n_outliers,
+       CAST(max(total_len) AS INTEGER) AS max_total_len, CAST(sum(total_len) AS BIGINT) AS total_chars,
+       CASE WHEN (SELECT sum(total_len) FROM c) > 0
+            THEN sum(total_len) / (SELECT sum(total_len) FROM c) END AS char_share
+FROM c GROUP BY page_id
+"""
+
+
 def band_row_at(
     spark: SparkSession,
     tables_dir: str,

@@ -33,6 +33,7 @@ STATEMENTS = {
     "length_features": jobs.LENGTH_FEATURES_SQL,
     "diff_len_band": jobs.DIFF_LEN_BAND_SQL,
     "total_len_outliers": jobs.TOTAL_LEN_OUTLIERS_SQL,
+    "corpus_length_outliers_by_page": jobs.CORPUS_LENGTH_OUTLIERS_BY_PAGE_SQL,
     "band_row_at": jobs.BAND_ROW_AT_SQL,
     "length_histogram": jobs.LENGTH_HISTOGRAM_SQL,
     "token_length_histogram": jobs.TOKEN_LENGTH_HISTOGRAM_SQL,
