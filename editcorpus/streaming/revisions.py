@@ -113,6 +113,25 @@ def read_revisions_table(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------------ counts
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store.
+
+    Deduplication without a watermark keeps one entry per revision ever
+    seen; RocksDB holds it on the executors' local disks (not the JVM
+    heap), looks keys up per batch, and checkpoints only the changes.  A
+    query restarted from a checkpoint keeps the store it was started with.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG, None) is None:
+        spark.conf.set(CHANGELOG, "true")
+
+
 def page_counts_stream(feed: DataFrame) -> DataFrame:
     """Streaming per-page counts over distinct revisions (state keyed by rev_id and page)."""
     distinct = feed.dropDuplicates(["rev_id"])
@@ -126,6 +145,7 @@ def page_counts_stream(feed: DataFrame) -> DataFrame:
 
 def page_counts(feed: DataFrame, table: str, checkpoint: str) -> None:
     """Keep the per-page counts table current (update mode, merged by page)."""
+    use_disk_state(feed.sparkSession)
     _run(
         page_counts_stream(feed),
         lambda b, i: ST.merge_by_key(b, table, "page_id"),
