@@ -1247,11 +1247,17 @@ def fine_tune_model(
     test = splits.where(F.col("split") == "test").drop("split")
 
     model_path = f"{path}/model"
-    counts = BG.fit_counts(fit_rows)
-    counts["base"] = base if base is not None else BG.uniform_base(spark)
-    for name, df in counts.items():
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{model_path}/{name}")
-    model = {n: spark.read.parquet(f"{model_path}/{n}") for n in counts}
+        return spark.read.parquet(f"{model_path}/{name}")
+
+    # The bigram aggregation (the one shuffle of every training token) runs
+    # once; the context counts are summed from its stored result.
+    model = {"bigrams": store("bigrams", BG.bigram_counts(fit_rows))}
+    model["contexts"] = store("contexts", BG.context_counts(model["bigrams"]))
+    model["unigrams"] = store("unigrams", BG.unigram_counts(fit_rows))
+    model["base"] = store("base", base if base is not None else BG.uniform_base(spark))
     n_uni = int(model["unigrams"].agg(F.sum("count")).first()[0] or 0)
 
     parts = BG.pair_counts(heldout).withColumn("part", F.lit("heldout")).unionByName(

@@ -53,16 +53,33 @@ def pair_counts(seqs: DataFrame) -> DataFrame:
     return token_pairs(seqs).groupBy("prev", "token_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fit_counts(train: DataFrame) -> dict[str, DataFrame]:
-    """Bigram, context and unigram count tables of the training rows."""
-    bigrams = pair_counts(train).withColumnRenamed("n", "count")
-    contexts = bigrams.groupBy("prev").agg(F.sum("count").cast("bigint").alias("count"))
-    unigrams = (
+def bigram_counts(train: DataFrame) -> DataFrame:
+    """``prev, token_id, count`` over the training rows."""
+    return pair_counts(train).withColumnRenamed("n", "count")
+
+
+def context_counts(bigrams: DataFrame) -> DataFrame:
+    """``prev, count``: pairs starting with each token (at most one row per id)."""
+    return bigrams.groupBy("prev").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def unigram_counts(train: DataFrame) -> DataFrame:
+    """``token_id, count`` over every token of the training rows."""
+    return (
         train.select(F.explode("input_ids").alias("token_id"))
         .groupBy("token_id")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    return {"bigrams": bigrams, "contexts": contexts, "unigrams": unigrams}
+
+
+def fit_counts(train: DataFrame) -> dict[str, DataFrame]:
+    """Bigram, context and unigram count tables of the training rows.
+
+    All three are lazy; a job that stores them should store ``bigrams``
+    first and derive the contexts from the stored table.
+    """
+    bigrams = bigram_counts(train)
+    return {"bigrams": bigrams, "contexts": context_counts(bigrams), "unigrams": unigram_counts(train)}
 
 
 def uniform_base(spark: SparkSession, vocab_size: int = VOCAB_SIZE) -> DataFrame:
