@@ -1300,8 +1300,14 @@ def generate_edits(spark: SparkSession, tables_dir: str, factory=None, batch_siz
     is the copy-edit baseline.  Generations are cut at the AFTER end tag.
     """
     prompts = E.format_prompts(edit_examples(spark, tables_dir))
-    gen = M.generate_texts(prompts.select("record_id", "edit_idx", "prompt"), factory or M.CopyEditModel, ["record_id", "edit_idx"], batch_size)
-    return gen.join(prompts.select("record_id", "edit_idx", "actual"), ["record_id", "edit_idx"]).select(
+    gen = M.generate_texts(
+        prompts.select("record_id", "edit_idx", "prompt", "actual"),
+        factory or M.CopyEditModel,
+        ["record_id", "edit_idx"],
+        batch_size,
+        carry=("actual",),
+    )
+    return gen.select(
         "record_id", "edit_idx", "prompt", M.cut_at_stop_text(F.col("generated")).alias("generated"), "actual"
     )
 

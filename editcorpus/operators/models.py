@@ -196,10 +196,20 @@ class CopyEditModel:
         return out
 
 
-def generate_texts(prompts: DataFrame, factory: Callable, key_cols: list[str], batch_size: int = 8) -> DataFrame:
-    """Adds ``generated`` by calling the model on batches of ``prompt``."""
+def generate_texts(
+    prompts: DataFrame,
+    factory: Callable,
+    key_cols: list[str],
+    batch_size: int = 8,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Adds ``generated`` by calling the model on batches of ``prompt``.
+
+    ``carry`` columns pass through unchanged beside the keys, so callers
+    never need to join the generations back to their input.
+    """
     holder: dict = {}
-    cols = [*key_cols, "prompt"]
+    cols = [*key_cols, "prompt", *carry]
     schema = prompts.select(*cols).schema.add("generated", T.StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

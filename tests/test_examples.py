@@ -146,3 +146,25 @@ def test_record_keys_from_file_names(spark):
     assert got["export-0/page1_rev2_rev3"] == (None, None, None)
     assert got["page1_rev99999999999999999999_rev3"] == (1, None, 3)
     assert got["page1_rev2_rev3.json"] == (None, None, None)
+
+
+def _cut_at_after_tag(text: str) -> str:
+    # Generation ends at the first AFTER end tag, which the text itself
+    # may contain; one newline before the tag is dropped.
+    head = text[: text.index("</AFTER>")]
+    return head[:-1] if head.endswith("\n") else head
+
+
+def test_generation_with_copy_model_returns_before_and_actual(spark, tables):
+    folder, _ = tables
+    edits = {
+        (r["record_id"], r["edit_idx"]): (r["before"], r["after"])
+        for r in jobs.edit_examples(spark, folder).collect()
+    }
+    gen = jobs.generate_edits(spark, folder).collect()
+    assert len(gen) == len(edits)
+    for r in gen:
+        before, after = edits[(r["record_id"], r["edit_idx"])]
+        assert r["generated"] == _cut_at_after_tag(before + "\n</AFTER>")
+        assert r["actual"] == after
+        assert r["prompt"].endswith("<AFTER>")
