@@ -540,23 +540,24 @@ def build_training_set(spark: SparkSession, tables_dir: str, seed: int = 43) ->
 def training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, edits, residue-only edits, kept edits and text sizes, in one row."""
     records = corpus_records(spark, tables_dir)
-    per_record = E.edits_per_record(records).agg(
-        F.sum("records").cast("bigint").alias("records"),
-        F.coalesce(F.sum(F.when(F.col("n_edits") == 0, F.col("records"))), F.lit(0))
-        .cast("bigint")
-        .alias("records_no_edit"),
-    )
+    # The diff runs once: a record has edits exactly when it has edit 0.
+    n_records = records.agg(F.count(F.lit(1)).alias("records"))
     ex = E.edit_examples(records).select(
-        "before", "after", E.growth().alias("g"), F.length(E.example_text()).alias("n")
+        "edit_idx", "before", "after", E.growth().alias("g"), F.length(E.example_text()).alias("n")
     )
     per_edit = ex.agg(
+        F.count_if(F.col("edit_idx") == 0).alias("_with_edits"),
         F.count(F.lit(1)).alias("examples"),
         F.count_if((F.col("before") == "") & (F.col("after") == "")).alias("residue_only"),
         F.count_if(F.col("g") <= 5000).alias("kept"),
         F.coalesce(F.sum(F.when(F.col("g") <= 5000, F.col("n"))), F.lit(0)).cast("bigint").alias("example_chars"),
         F.max(F.when(F.col("g") <= 5000, F.col("n"))).cast("int").alias("max_example_len"),
     )
-    return per_record.crossJoin(per_edit)
+    return n_records.crossJoin(per_edit).select(
+        "records",
+        (F.col("records") - F.col("_with_edits")).alias("records_no_edit"),
+        "examples", "residue_only", "kept", "example_chars", "max_example_len",
+    )
 
 
 # ------------------------------------------------------------------ profile

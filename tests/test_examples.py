@@ -83,6 +83,9 @@ def test_summary_counts(spark, tables):
     assert row["kept"] == len(kept)
     assert row["example_chars"] == sum(len(B.format_example(e)) for e in kept)
     assert row["residue_only"] == sum(e["before"] == "" and e["after"] == "" for e in ex)
+    assert row["records_no_edit"] == len(files) - len({e["record_id"] for e in ex})
+    lens = [len(B.format_example(e)) for e in kept]
+    assert row["max_example_len"] == (max(lens) if lens else None)
 
 
 def _records(spark, rows_):
