@@ -508,7 +508,10 @@ def shuffle_examples(spark: SparkSession, tables_dir: str, seed: int = 43) -> Da
     keyed = E.shuffle_examples(edit_examples(spark, tables_dir), seed).select(
         "record_id", "edit_idx", "shuffle_key"
     )
-    return R.with_global_rank(keyed, ["shuffle_key", "record_id", "edit_idx"], "position")
+    # The rank counts, samples and numbers its input; storing the three key
+    # columns first keeps the diff to one pass.
+    ensure_checkpoint_dir(spark)
+    return R.with_global_rank(keyed.checkpoint(), ["shuffle_key", "record_id", "edit_idx"], "position")
 
 
 def format_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

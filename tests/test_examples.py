@@ -171,3 +171,11 @@ def test_generation_with_copy_model_returns_before_and_actual(spark, tables):
         assert r["generated"] == _cut_at_after_tag(before + "\n</AFTER>")
         assert r["actual"] == after
         assert r["prompt"].endswith("<AFTER>")
+
+
+def test_shuffle_positions_are_the_rank_by_key(spark, tables):
+    folder, _ = tables
+    got = [tuple(r) for r in jobs.shuffle_examples(spark, folder).collect()]
+    by_key = sorted(got, key=lambda r: (r[2], r[0], r[1]))
+    assert [r[3] for r in by_key] == list(range(len(got)))
+    assert len({(r[0], r[1]) for r in got}) == len(got)
