@@ -219,6 +219,29 @@ SELECT page_id, title, n_revisions FROM q WHERE k = 1
 """
 
 
+def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: deliveries, distinct revisions, repeated deliveries, longest delay.
+
+    Sizes the feed's deduplication state and how late revisions arrive
+    (first arrival minus edit time, in seconds).
+    """
+    return H.delivery_audit(revisions_of(spark, tables_dir))
+
+
+# DuckDB statement of what feed_delivery_audit returns:
+# per page, deliveries, distinct revisions, repeats and the longest first-arrival delay.
+FEED_DELIVERY_AUDIT_SQL = r"""
+WITH r AS (
+  SELECT rev_id, any_value(page_id) AS page_id, count(*) AS n,
+         epoch_us(min(ingest_ts)) - epoch_us(min(rev_ts)) AS delay_us
+  FROM revisions GROUP BY rev_id
+)
+SELECT page_id, CAST(sum(n) AS BIGINT) AS n_deliveries, count(*) AS n_revisions,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeats, max(delay_us) / 1000000.0 AS max_delay_s
+FROM r GROUP BY page_id
+"""
+
+
 def sample_pages(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """Whole histories of ``n`` reproducibly drawn pages."""
     chosen = H.sample_pages(revisions_of(spark, tables_dir), n, seed)

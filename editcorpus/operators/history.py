@@ -314,3 +314,28 @@ def distinct_revisions(revisions: DataFrame) -> DataFrame:
     rows is spread evenly, and copies collapse map-side before it.
     """
     return revisions.dropDuplicates(["rev_id"])
+
+
+def delivery_audit(revisions: DataFrame) -> DataFrame:
+    """Per page: deliveries, distinct revisions, repeats and the longest arrival delay.
+
+    A revision's delay is its first arrival (``ingest_ts``) minus its edit
+    time, in seconds.  Deliveries collapse per ``rev_id`` first (map-side
+    combined), then per page, so a page holding a large share of the rows
+    is two partial aggregations, not one large task.
+    """
+
+    def micros(c: str) -> Column:
+        return F.unix_micros(F.col(c).cast("timestamp"))
+
+    per_rev = revisions.groupBy("rev_id").agg(
+        F.first("page_id").alias("page_id"),
+        F.count(F.lit(1)).alias("n"),
+        (F.min(micros("ingest_ts")) - F.min(micros("rev_ts"))).alias("delay_us"),
+    )
+    return per_rev.groupBy("page_id").agg(
+        F.sum("n").cast("bigint").alias("n_deliveries"),
+        F.count(F.lit(1)).alias("n_revisions"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
+        (F.max("delay_us") / F.lit(1_000_000.0)).alias("max_delay_s"),
+    )

@@ -26,6 +26,7 @@ STATEMENTS = {
     "first_revisions": jobs.FIRST_REVISIONS_SQL,
     "select_pages": jobs.SELECT_PAGES_SQL,
     "revision_counts": jobs.REVISION_COUNTS_SQL,
+    "feed_delivery_audit": jobs.FEED_DELIVERY_AUDIT_SQL,
     "sample_pages": jobs.SAMPLE_PAGES_SQL,
     "sample_articles": jobs.SAMPLE_ARTICLES_SQL,
     "top_pages_by_revisions": jobs.TOP_PAGES_BY_REVISIONS_SQL,
