@@ -554,8 +554,12 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = 43, max_diff_
 def build_training_set(spark: SparkSession, tables_dir: str, seed: int = 43) -> DataFrame:
     """Shuffled, size-filtered training texts, stored ordered by shuffle key."""
     path = output_dir(spark, "build_training_set")
+    # The global sort samples its input before sorting it; checkpointing the
+    # texts first means the line diffs run once, not once per pass.
+    ensure_checkpoint_dir(spark)
     (
         training_set(spark, tables_dir, seed)
+        .checkpoint()
         .orderBy("shuffle_key", "record_id", "edit_idx")
         .write.mode("overwrite")
         .parquet(path)
