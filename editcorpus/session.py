@@ -27,6 +27,9 @@ JOB_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.session.timeZone": "UTC",
+    # Let Spark delete the checkpoint files of datasets no longer referenced
+    # (histogram value counts, ranked keys, training texts before sorting).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
