@@ -767,14 +767,16 @@ def corpus_length_outliers_by_page(spark: SparkSession, tables_dir: str, min_tot
     a NULL ``page_id``; ``char_share`` is the page's part of all record text.
     """
     feats = P.length_features(corpus_records(spark, tables_dir))
+    # One small row per page, stored so that the corpus-wide total below
+    # is summed from it and the record texts are read once.
+    ensure_checkpoint_dir(spark)
     per_page = feats.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count_if(F.col("total_len") > min_total).alias("n_outliers"),
         F.max("total_len").cast("int").alias("max_total_len"),
         F.sum("total_len").cast("bigint").alias("total_chars"),
-    )
-    # One row: the corpus-wide character total.
-    total = feats.agg(F.sum("total_len").cast("double").alias("_all"))
+    ).checkpoint()
+    total = per_page.agg(F.sum("total_chars").cast("double").alias("_all"))
     return per_page.crossJoin(F.broadcast(total)).select(
         "page_id", "n_records", "n_outliers", "max_total_len", "total_chars",
         F.try_divide(F.col("total_chars").cast("double"), F.col("_all")).alias("char_share"),
