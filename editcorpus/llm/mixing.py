@@ -117,17 +117,26 @@ def _plain(value):
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Joins what is known of each row's source, a null source included."""
-    right = sources.withColumnRenamed("source", "_source")
+    """Joins what is known of each row's source, a null source included.
+
+    ``sources`` has one row for each source and comes from the driver, so it
+    is small enough to send to every task.
+    """
+    right = F.broadcast(sources.withColumnRenamed("source", "_source"))
     return rows.join(right, rows["source"].eqNullSafe(right["_source"])).drop("_source")
 
 
 def _ranked(rows: DataFrame, max_copies: float) -> DataFrame:
-    """Adds ``whole`` copies and ``rank``, the Pareto order mapped to 0-1; 1 stands for no chance."""
+    """Adds ``whole`` copies, ``rank`` and its ``range``; rank 1 stands for no chance.
+
+    The rank is the Pareto order within a source, mapped to 0-1: scaled by the
+    source's own odds, it is spread evenly over the ranges.
+    """
     copies = F.least(F.col("rate") * F.col("factor"), F.lit(float(max_copies)))
     whole = F.floor(copies)
     chance = copies - whole
-    odds = (F.col("u") / (1 - F.col("u"))) / (chance / (1 - chance))
+    usual = F.greatest(F.least(F.col("rate") - F.floor("rate"), F.lit(1 - 1e-9)), F.lit(1e-9))
+    odds = F.col("u") / (1 - F.col("u")) * (usual / (1 - usual)) / (chance / (1 - chance))
     rank = F.when(chance > 1e-12, odds / (1 + odds)).otherwise(1.0)
     return rows.withColumn("whole", whole).withColumn("rank", rank).withColumn("range", F.floor(F.col("rank") * RANGES))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editcorpus.llm import mixing, packing, pii, simhash, toxicity
+from editcorpus.llm import imatch, main_text, mixing, neighbours, packing, pii, quality, simhash, toxicity
 from editcorpus.llm.labels import fold
 
 
@@ -59,3 +59,28 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences"
     )
+
+
+def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = quality.train(docs.where(~held_out), labels)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def fingerprinted_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return imatch.fingerprint_edits(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
