@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editcorpus.llm import imatch, main_text, mixing, neighbours, packing, pii, quality, simhash, toxicity
+from editcorpus.llm import imatch, main_text, mixing, neighbours, packing, pii, quality, repeats, simhash, toxicity
 from editcorpus.llm.labels import fold
 
 
@@ -84,3 +84,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the text that repeats."""
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
