@@ -137,6 +137,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     often = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     places = found.join(often, "seed").groupBy("key").agg(F.collect_set(F.struct("seed", "n", "first", "last")).alias("places"))
 
+    def located(chosen) -> DataFrame:
+        """The windows of the chosen places.  All columns of ``keyed`` go along, so that its shuffle is used again."""
+        own = places.select("key", F.filter("places", chosen).alias("places")).where(F.size("places") > 0)
+        return keyed.join(own, "key").mapInPandas(windows, "name long, key long, first int, last int, bytes binary")
+
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -151,8 +156,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         rows += [(int(name), key, p["first"] + i, -1, None) for i, name in enumerate(names)]
             yield pd.DataFrame(rows, columns=["name", "key", "first", "last", "bytes"])
 
-    located = keyed.join(places, "key").select("key", "text", "places").mapInPandas(windows, "name long, key long, first int, last int, bytes binary")
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
         for batch in batches:  # sorted by seed: the last seed of a batch may go on in the next
@@ -164,9 +167,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         if waiting:
             yield _compare(pd.concat(waiting))
 
-    usual = located.where("bytes IS NOT NULL").repartition("name").sortWithinPartitions("name")
+    usual = located(lambda p: p["n"] <= CROWDED).repartition("name").sortWithinPartitions("name")
     spans = usual.mapInPandas(compare, "key long, start int, end int")
-    single = located.where("bytes IS NULL").select("name", "key", "first")
+    single = located(lambda p: p["n"] > CROWDED).select("name", "key", "first")
     common = single.groupBy("name").count().where("count > 1").select("name")
     spans = spans.union(single.join(common, "name").select("key", F.col("first").alias("start"), (F.col("first") + WINDOW).alias("end")))
 
