@@ -115,6 +115,26 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": rows["key"].to_numpy()[row[starts]], "start": first[row[starts]] + nth[starts], "end": first[row[ends]] + nth[ends] + WINDOW})
 
 
+def _distinct(parts: list[tuple[int, np.ndarray]]) -> Iterator[tuple[int, int, int, int]]:
+    """Name, first and last start, and number of the windows of one document.
+
+    ``parts`` has the first start and the names of stretches of windows.  Each
+    name comes once, however often the document repeats it; what it repeats
+    comes as whole stretches besides, under one of their names.
+    """
+    if parts:
+        starts = np.concatenate([first + np.arange(len(names)) for first, names in parts])
+        order = np.argsort(starts, kind="stable")
+        starts, names = starts[order], np.concatenate([names for _, names in parts])[order]
+        each, at, inverse, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+        yield from zip(each.tolist(), starts[at].tolist(), starts[at].tolist(), n.tolist())
+        twice = np.flatnonzero(n[inverse] > 1)
+        if len(twice):
+            breaks = np.flatnonzero(np.diff(starts[twice]) != 1) + 1
+            for run in np.split(twice, breaks):
+                yield int(names[run[0]]), int(starts[run[0]]), int(starts[run[-1]]), 2
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for every row; ``kept`` is binary.
 
@@ -140,21 +160,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def located(chosen) -> DataFrame:
         """The windows of the chosen places.  All columns of ``keyed`` go along, so that its shuffle is used again."""
         own = places.select("key", F.filter("places", chosen).alias("places")).where(F.size("places") > 0)
-        return keyed.join(own, "key").mapInPandas(windows, "name long, key long, first int, last int, bytes binary")
+        return keyed.join(own, "key").mapInPandas(windows, "name long, key long, first int, last int, bytes binary, n int")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text, places in zip(batch["key"], batch["text"], batch["places"]):
                 data = text.encode("utf-8", "replace")
+                crowded = []
                 for p in places:
                     part = data[p["first"] : p["last"] + WINDOW]
                     if p["n"] <= CROWDED:
-                        rows.append((p["seed"], key, p["first"], p["last"], part))
+                        rows.append((p["seed"], key, p["first"], p["last"], part, 1))
                     else:
-                        names = window_names(np.frombuffer(part, np.uint8)).view(np.int64)
-                        rows += [(int(name), key, p["first"] + i, -1, None) for i, name in enumerate(names)]
-            yield pd.DataFrame(rows, columns=["name", "key", "first", "last", "bytes"])
+                        crowded.append((p["first"], window_names(np.frombuffer(part, np.uint8)).view(np.int64)))
+                rows += [(name, key, first, last, None, n) for name, first, last, n in _distinct(crowded)]
+            yield pd.DataFrame(rows, columns=["name", "key", "first", "last", "bytes", "n"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[pd.DataFrame] = []
@@ -169,9 +190,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     usual = located(lambda p: p["n"] <= CROWDED).repartition("name").sortWithinPartitions("name")
     spans = usual.mapInPandas(compare, "key long, start int, end int")
-    single = located(lambda p: p["n"] > CROWDED).select("name", "key", "first")
-    common = single.groupBy("name").count().where("count > 1").select("name")
-    spans = spans.union(single.join(common, "name").select("key", F.col("first").alias("start"), (F.col("first") + WINDOW).alias("end")))
+    single = located(lambda p: p["n"] > CROWDED).select("name", "key", "first", "last", "n")
+    common = single.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1").select("name")
+    spans = spans.union(single.join(common, "name").select("key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end")))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
