@@ -18,19 +18,21 @@ def fold(doc_id: Column, n_folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_chars: int, seed: int) -> pd.DataFrame:
     """``text``, ``label`` and ``weight`` of at most ``per_label`` documents for each of 0 and 1.
 
-    The documents with the smallest hashes of their id are taken, whole texts
-    only; those over ``max_chars`` characters are passed over.  The weights
-    restore the share of each label among the labelled rows and average 1.
-    Ids labelled more than once count once, with their largest label.
+    The ids with the smallest hashes are taken from ``labels`` before any text
+    is read; their whole texts follow, those over ``max_chars`` characters
+    left out.  The weights restore the share of each label among the labelled
+    rows and average 1.  Ids labelled more than once count once, with their
+    largest label.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
     size = dict(known.groupBy("label").count().collect())
     parts = []
     for value in sorted(size):
-        chosen = rows.where((F.col("label") == value) & (F.length("text") <= max_chars))
-        picked = chosen.orderBy(stable_hash(seed, "doc_id"), "doc_id", F.md5("text")).limit(per_label).select("text", "label")
-        parts.append(picked.toPandas())
+        chosen = known.where(F.col("label") == value).orderBy(stable_hash(seed, "doc_id"), "doc_id").limit(per_label)
+        # At most per_label ids, so they can go to every task.
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.length("text") <= max_chars)
+        picked = texts.join(F.broadcast(chosen), "doc_id").toPandas().drop_duplicates().sort_values(["doc_id", "text"])
+        parts.append(picked[["text", "label"]].sample(frac=1, random_state=seed))
         parts[-1]["weight"] = size[value] / max(1, len(parts[-1]))
     sample = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"text": [], "label": [], "weight": []})
     sample["weight"] /= np.mean(sample["weight"]) if len(sample) else 1

@@ -55,7 +55,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold(F.col("doc_id"), 3) == 1
-    model = toxicity.train(docs.where(~held_out), labels)
+    model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences"
     )
@@ -65,7 +65,7 @@ def scored_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = fold(F.col("doc_id"), 5) == 0
-    model = quality.train(docs.where(~held_out), labels)
+    model = quality.train(docs, labels.where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )

@@ -9,8 +9,8 @@ point at the offending sentences.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -68,6 +68,23 @@ class SentenceModel:
         return float(-np.expm1(-clean)), [(a, b, float(1 / (1 + np.exp(-s)))) for a, b, s in found]
 
 
+def _document_counts(texts: list[str], y: np.ndarray) -> dict[str, list[int]]:
+    """In how many documents of either label each feature is, for features that may be in 5 or more.
+
+    A first pass counts hashes in a fixed table, so that the many rare
+    features never have to be held at once.
+    """
+    rough = np.zeros(1 << 22, np.int32)
+    for text in texts:
+        rough[[crc32(f.encode()) & (len(rough) - 1) for f in sentence_features(text)]] += 1
+    counts: dict[str, list[int]] = {}
+    for text, label in zip(texts, y):
+        for f in sentence_features(text):
+            if rough[crc32(f.encode()) & (len(rough) - 1)] >= 5:
+                counts.setdefault(f, [0, 0])[int(label)] += 1
+    return counts
+
+
 def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float = 0.1, l2: float = 2e-5, min_lift: float = 3.0) -> SentenceModel:
     """Fit to ``text``, ``label`` and ``weight`` of whole documents.
 
@@ -79,22 +96,19 @@ def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float
     if sample["label"].nunique() < 2:
         return SentenceModel({}, -20.0)
     y, weight = sample["label"].to_numpy(bool), sample["weight"].to_numpy(float)
-    documents = [list(map(sentence_features, SENTENCE.findall(t.lower()))) or [set()] for t in sample["text"]]
-    seen = (Counter(), Counter())
-    for sentences, label in zip(documents, y):
-        seen[int(label)].update(set().union(*sentences))
+    texts = [t.lower() for t in sample["text"]]
     n = np.bincount(y, minlength=2)
     lift = {}
-    for w in seen[1]:
-        if seen[0][w] + seen[1][w] >= 5:
-            a, b = seen[1][w] / n[1], seen[0][w] / n[0]
+    for w, seen in _document_counts(texts, y).items():
+        if sum(seen) >= 5:
+            a, b = seen[1] / n[1], seen[0] / n[0]
             lift[w] = abs(a - b) / np.sqrt(a / n[1] + b / n[0])
     words = sorted((w for w in lift if lift[w] >= min_lift), key=lambda w: (-lift[w], w))[:n_words]
     column = {w: i for i, w in enumerate(words)}
     bag, row, col, k = [], [], [], 0
-    for d, sentences in enumerate(documents):
-        for s in sentences:
-            hits = [column[w] for w in s & column.keys()]
+    for d, text in enumerate(texts):
+        for s in SENTENCE.findall(text) or [""]:
+            hits = [column[w] for w in sentence_features(s) & column.keys()]
             row += [k] * len(hits)
             col += hits
             bag.append(d)
@@ -116,7 +130,7 @@ def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float
     return SentenceModel({w: float(theta[i]) for w, i in column.items() if abs(theta[i]) > 0.05}, float(theta[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 4000, max_chars: int = 20_000, seed: int = 8) -> SentenceModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = 2500, max_chars: int = 20_000, seed: int = 8) -> SentenceModel:
     """Fit a model to a bounded sample: at most ``per_label`` documents of each label."""
     return fit(labelled_sample(docs, labels, label, per_label, max_chars, seed))
 
