@@ -121,8 +121,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 2, n_groups: int
         for batch in batches:
             fps = batch["fp"].to_numpy(np.int64)
             values = group_values(fps, groups)
-            thresholds, cost = allocate(values, groups, known, n, max_distance)
-            dense = cost > len(low) + len(high)
+            thresholds, cost = allocate(values, groups, known, n, max_distance, len(low) + len(high))
+            dense = np.isinf(cost)
             for k in range(n_groups):
                 for t in range(max_distance + 1):
                     own = ~dense & (thresholds[:, k] == t)
@@ -221,20 +221,24 @@ def _group_values(groups: list[list[int]]):
 
 
 def allocate(
-    values: np.ndarray, groups: list[list[int]], known: list[np.ndarray], n: int, max_distance: int
+    values: np.ndarray, groups: list[list[int]], known: list[np.ndarray], n: int, max_distance: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds for each fingerprint and group, and their estimated cost in probes and candidates.
 
     The estimate for a group value is its count if it is listed in ``known``,
     otherwise what evenly spread values would give.  Dynamic programming over
     the groups finds the cheapest thresholds of at least -1 that add up to
-    ``max_distance - len(groups) + 1``.
+    ``max_distance - len(groups) + 1``.  A cost over ``limit`` is infinite.
     """
     rows, m = values.shape
-    cost = np.zeros((m, max_distance + 2, rows))  # by group and threshold + 1
+    cost = np.full((m, max_distance + 2, rows), np.inf)  # by group and threshold + 1
+    cost[:, 0] = 0
     for k, group in enumerate(groups):
         for t in range(max_distance + 1):
-            keys = values[:, k][:, None] ^ _masks(len(group), t)[None, :]
+            masks = _masks(len(group), t)
+            if len(masks) > limit:  # too many probes whatever they find
+                break
+            keys = values[:, k][:, None] ^ masks[None, :]
             crowd = np.full(keys.shape, n / 2.0 ** len(group))
             if len(known[k]):
                 at = np.minimum(np.searchsorted(known[k][:, 0], keys), len(known[k]) - 1)
@@ -258,7 +262,7 @@ def allocate(
     for k in reversed(range(m)):
         t = chosen[k, left, np.arange(rows)]
         thresholds[:, k], left = t - 1, left - t
-    return thresholds, best[total]
+    return thresholds, np.where(best[total] > limit, np.inf, best[total])
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
