@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 #: Vectors and queries that meet in one task at once.
-BLOCK, QUERIES = 16_384, 2_048
+BLOCK, QUERIES = 60_000, 512
 #: Share of the windows that must hold a vector before it is checked.
 COLLISIONS = 0.8
 #: Windows widen by this factor until so large a share of the block was checked.
-WIDEN, CHECKED = 1.2, 0.2
+WIDEN, CHECKED = 1.1, 0.08
 
 
 class CollisionIndex:
@@ -35,32 +35,40 @@ class CollisionIndex:
         extra = np.sqrt(np.maximum(radius**2 - (vectors**2).sum(axis=1), 0))
         size = vectors.shape[1] + 1
         self.axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
-        places = np.column_stack([vectors, extra]) @ self.axes
-        self.order = np.argsort(places, axis=0).T.copy()
-        self.sorted = np.take_along_axis(places.T, self.order, axis=1)
-        self.step = 0.5 * radius / np.sqrt(size)
+        places = (np.column_stack([vectors, extra]) @ self.axes).T
+        order = np.argsort(places, axis=1)
+        self.sorted = np.take_along_axis(places, order, axis=1)
+        # Each vector's place in every sorted array: a window holds a range of places.
+        self.places = np.empty(places.shape, np.uint16 if len(ids) <= 1 << 16 else np.int64)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None, :], axis=1)
+        self.step = 1.2 * radius / np.sqrt(size)
 
     def search(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest vectors found, ties to the smaller id."""
         n, m = len(self.ids), len(self.sorted)
         centre = np.append(query, 0.0) @ self.axes
-        seen = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre)])
         width, enough = self.step, min(n, k + 1 + int(CHECKED * n))
-        while (found := np.flatnonzero(seen >= COLLISIONS * m)).size < enough:
-            wider_low = np.array([np.searchsorted(a, c - width) for a, c in zip(self.sorted, centre)])
-            wider_high = np.array([np.searchsorted(a, c + width, "right") for a, c in zip(self.sorted, centre)])
-            fresh = [o[a:b] for o, a, b in zip(self.order, wider_low, low)] + [o[a:b] for o, a, b in zip(self.order, high, wider_high)]
-            seen += np.bincount(np.concatenate(fresh), minlength=n)
-            low, high, width = np.minimum(low, wider_low), np.maximum(high, wider_high), width * WIDEN
+        while (found := np.flatnonzero(self.collisions(centre, width) >= COLLISIONS * m)).size < enough:
+            width *= WIDEN
         found = found[self.ids[found] != without]
-        scores = (self.vectors[found] * query).sum(axis=1)
-        if len(found) > k:
+        scores = self.vectors[found] @ query
+        if len(found) > k:  # rounding depends on a row's place here, so near ties stay in until the exact scores
             last = np.partition(scores, len(scores) - k)[len(scores) - k]
-            found, scores = found[scores >= last], scores[scores >= last]
+            found = found[scores >= last - 1e-9 * max(1.0, abs(last))]
+        scores = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort((self.ids[found], -scores))[:k]
         return self.ids[found[best]], scores[best]
 
+    def collisions(self, centre: np.ndarray, width: float) -> np.ndarray:
+        """In how many windows around ``centre`` each vector is."""
+        seen = np.zeros(len(self.ids), np.uint8 if len(self.places) < 256 else np.uint16)
+        for ordered, places, c in zip(self.sorted, self.places, centre):
+            first, end = np.searchsorted(ordered, (c - width, c + width))
+            if end > first:
+                inside = (places >= places.dtype.type(first)) & (places <= places.dtype.type(end - 1))
+                seen += inside.view(np.uint8)
+        return seen
+
 
 def usable(vector: str, size: int) -> Column:
     """Whether a vector has ``size`` finite components that are not all 0."""
