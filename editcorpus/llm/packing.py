@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from editcorpus.session import ensure_checkpoint_dir
 
 #: Words after which a Python worker forgets those not met again.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+MARKS = frozenset(".,")
 #: Parts in which the pieces of one length are ranked.
 PARTS = 256
 
@@ -54,9 +55,12 @@ class WordEncoder:
                 missing = set(words)
             kept = missing & self.older.keys()
             self.known.update((w, self.older[w]) for w in kept)
-            new = list(missing - kept)
+            # Letters end at a full stop or comma, so such a word has the ids of its letters and of the mark.
+            marked = [w for w in missing - kept if w[-1:] in MARKS and w[:-1].isalpha()]
+            new = list(((missing - kept).difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
+            self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
         return b"".join(map(self.known.__getitem__, words))
 
 

@@ -40,7 +40,7 @@ class SentenceModel:
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
-        self._weighted = lru_cache(1 << 18)(self._find)
+        self._weighted = lru_cache(1 << 16)(self._find)
 
     def __reduce__(self):
         return SentenceModel, (self.weights, self.bias)
