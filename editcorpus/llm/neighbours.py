@@ -20,6 +20,8 @@ BLOCK, QUERIES = 60_000, 512
 COLLISIONS = 0.8
 #: Windows widen by this factor until so large a share of the block was checked.
 WIDEN, CHECKED = 1.1, 0.08
+#: At least so many vectors of a block are checked.
+LEAST = 1000
 
 
 class CollisionIndex:
@@ -31,7 +33,7 @@ class CollisionIndex:
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, radius: float, seed: int = 9):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors, self.radius = ids, vectors, radius
         extra = np.sqrt(np.maximum(radius**2 - (vectors**2).sum(axis=1), 0))
         size = vectors.shape[1] + 1
         self.axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
@@ -46,8 +48,9 @@ class CollisionIndex:
     def search(self, query: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest vectors found, ties to the smaller id."""
         n, m = len(self.ids), len(self.sorted)
-        centre = np.append(query, 0.0) @ self.axes
-        width, enough = self.step, min(n, k + 1 + int(CHECKED * n))
+        # Only the direction of a query matters; at the vectors' own length it is nearest to the largest products.
+        centre = np.append(query * (self.radius / np.sqrt((query**2).sum())), 0.0) @ self.axes
+        width, enough = self.step, min(n, k + 1 + max(LEAST, int(CHECKED * n)))
         while (found := np.flatnonzero(self.collisions(centre, width) >= COLLISIONS * m)).size < enough:
             width *= WIDEN
         found = found[self.ids[found] != without]
