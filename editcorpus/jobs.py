@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -552,7 +553,7 @@ def training_set(spark: SparkSession, tables_dir: str, seed: int = 43, max_diff_
 
 
 def build_training_set(spark: SparkSession, tables_dir: str, seed: int = 43) -> DataFrame:
-    """Shuffled, size-filtered training texts, stored ordered by shuffle key."""
+    """Shuffled, size-filtered training texts, stored and returned in the order of their shuffle key."""
     path = output_dir(spark, "build_training_set")
     # The global sort samples its input before sorting it; checkpointing the
     # texts first means the line diffs run once, not once per pass.
@@ -564,7 +565,8 @@ def build_training_set(spark: SparkSession, tables_dir: str, seed: int = 43) ->
         .write.mode("overwrite")
         .parquet(path)
     )
-    return spark.read.parquet(path)
+    # Files are read in an order of Spark's own, so several have to be sorted again.
+    return spark.read.parquet(path).orderBy("shuffle_key", "record_id", "edit_idx")
 
 
 def training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -1149,7 +1151,11 @@ FROM generations g LEFT JOIN token_sequences t ON t.seq_id = g.seq_id
 # ------------------------------------------------------------------- models
 
 
-def _scores(spark: SparkSession, seqs: DataFrame, model: DataFrame | None, model_path: str | None) -> DataFrame:
+def _scores(
+    spark: SparkSession, seqs: DataFrame, model: DataFrame | None, model_path: str | None, factory: Callable | None = None
+) -> DataFrame:
+    if factory is not None:
+        return M.score_with_model(seqs, factory)
     if model_path is not None:
         tables, weights, n_uni = BG.load_model(spark, model_path)
         return BG.score_rows(seqs, tables, weights, n_uni)
@@ -1158,16 +1164,21 @@ def _scores(spark: SparkSession, seqs: DataFrame, model: DataFrame | None, model
 
 
 def sequence_perplexity(
-    spark: SparkSession, tables_dir: str, model: DataFrame | None = None, model_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    model: DataFrame | None = None,
+    model_path: str | None = None,
+    factory: Callable | None = None,
 ) -> DataFrame:
     """Per-sequence loss and perplexity under a language model.
 
+    ``factory`` makes any model whose ``log_probs(ids)`` sees the whole prefix;
     ``model`` is a context-free token model (``token_id, log_prob``);
     ``model_path`` a model saved by ``fine_tune_model``.  The default is
     uniform over the 50,257-id vocabulary.
     """
     seqs = token_sequences(spark, tables_dir)
-    return M.with_perplexity(_scores(spark, seqs, model, model_path))
+    return M.with_perplexity(_scores(spark, seqs, model, model_path, factory))
 
 
 # DuckDB statement of what sequence_perplexity returns with its defaults:
@@ -1186,14 +1197,15 @@ def evaluate_perplexity(
     model: DataFrame | None = None,
     model_path: str | None = None,
     held_out: DataFrame | None = None,
+    factory: Callable | None = None,
 ) -> DataFrame:
-    """Token-weighted perplexity of the held-out rows (default: all rows).
+    """Token-weighted perplexity of the held-out rows (default: all rows) under any of the models above.
 
     ``held_out`` is any DataFrame with ``seq_id`` and ``input_ids``, such
     as the test split ``fine_tune_model`` stores beside its model.
     """
     seqs = held_out.select("seq_id", "input_ids") if held_out is not None else token_sequences(spark, tables_dir)
-    return M.corpus_perplexity(_scores(spark, seqs, model, model_path))
+    return M.corpus_perplexity(_scores(spark, seqs, model, model_path, factory))
 
 
 # DuckDB statement of what evaluate_perplexity returns with its defaults:

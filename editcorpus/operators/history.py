@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import stable_hash
-from editcorpus.operators.ranking import count_below, with_global_rank
+from editcorpus.operators.ranking import among_smallest, count_below
 
 ORDER_COLS = ("rev_ts", "rev_id")
 
@@ -272,22 +272,11 @@ def select_pages(revisions: DataFrame, titles: DataFrame) -> DataFrame:
 def _smallest_hashes(keys: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """The ``n`` keys with the smallest ``stable_hash(seed, key)``.
 
-    The hash is uniform over 60 bits, so keys below a threshold a little
-    above ``n / N`` of the range are a superset of the answer with
-    overwhelming probability; the exact top n is then taken from that
-    candidate set only, which keeps the final sort at about n rows
-    whatever N is.  If the threshold falls short, all keys are ranked.
+    The n-th key is found from counts of the hash's leading bits; no more
+    than the keys that share them are sorted, whatever ``n`` is.
     """
     hashed = keys.select(key, stable_hash(seed, key).alias("hash"))
-    total = hashed.count()
-    if total <= n:
-        return hashed
-    share = min(1.0, (n * 1.2 + 1000) / total)
-    threshold = int(share * (1 << 60))
-    candidates = hashed.where(F.col("hash") < threshold)
-    if share < 1.0 and candidates.count() < n:
-        candidates = hashed
-    return candidates.orderBy("hash", key).limit(n)
+    return hashed.where(among_smallest(hashed, "hash", [key], n))
 
 
 def sample_pages(revisions: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
@@ -326,7 +315,8 @@ def delivery_audit(revisions: DataFrame) -> DataFrame:
     """
 
     def micros(c: str) -> Column:
-        return F.unix_micros(F.col(c).cast("timestamp"))
+        # Times have no zone; read as UTC, their difference is the same in every session.
+        return F.unix_micros(F.concat(F.col(c).cast("string"), F.lit("Z")).cast("timestamp"))
 
     per_rev = revisions.groupBy("rev_id").agg(
         F.first("page_id").alias("page_id"),

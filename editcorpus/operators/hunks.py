@@ -215,7 +215,3 @@ def pair_outcomes(pairs: DataFrame, n_context: int = 2) -> DataFrame:
         *PAIR_KEY, F.lit("missing").alias("outcome"), F.lit(0).alias("n_hunks"), F.lit(0).alias("n_blocks")
     )
     return counted.unionByName(missing)
-
-
-def record_chars() -> F.Column:
-    return code_points("before") + code_points("after")

@@ -100,29 +100,31 @@ def uniform_token_model(spark, vocab_size: int = VOCAB_SIZE) -> DataFrame:
 def unigram_token_model(sequences: DataFrame, vocab_size: int = VOCAB_SIZE, alpha: float = 1.0) -> DataFrame:
     """Add-alpha unigram model fitted on the ids of ``sequences``.
 
-    The result has at most ``vocab_size`` rows; ids never seen get the
-    smoothed floor through ``unseen_log_prob``.
+    The result has one row for each id below ``vocab_size``; ids never seen
+    get the smoothed floor.
     """
     counts = sequences.select(F.explode("input_ids").alias("token_id")).groupBy("token_id").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
     denom = float(total) + alpha * vocab_size
-    return counts.select(
-        F.col("token_id").cast("int").alias("token_id"),
-        F.log((F.col("count") + F.lit(alpha)) / F.lit(denom)).alias("log_prob"),
+    ids = sequences.sparkSession.range(vocab_size).select(F.col("id").cast("int").alias("token_id"))
+    return ids.join(counts, "token_id", "left").select(
+        "token_id", F.log((F.coalesce("count", F.lit(0)) + F.lit(alpha)) / F.lit(denom)).alias("log_prob")
     )
 
 
 def score_with_token_model(seqs: DataFrame, model: DataFrame, unseen_log_prob: float | None = None, key: str = "seq_id") -> DataFrame:
     """``key, n_scored, nll`` under a context-free model; the first id is not scored.
 
-    ``model`` has ``token_id, log_prob`` with at most one row per
-    vocabulary id, so it is broadcast; the explode stays in each task.
+    ``model`` has ``token_id, log_prob`` with one row per vocabulary id.  An
+    id it lacks takes ``unseen_log_prob``, or fails the job if none is given.
     """
     scored = seqs.select(key, F.posexplode("input_ids").alias("pos", "token_id")).where(F.col("pos") >= 1)
-    joined = scored.join(F.broadcast(model), "token_id", "left")
-    lp = F.col("log_prob")
-    if unseen_log_prob is not None:
-        lp = F.coalesce(lp, F.lit(unseen_log_prob))
+    joined = scored.join(model, "token_id", "left")
+    if unseen_log_prob is None:
+        unseen = F.raise_error(F.concat(F.lit("the model has no token id "), F.col("token_id"))).cast("double")
+    else:
+        unseen = F.lit(unseen_log_prob)
+    lp = F.coalesce("log_prob", unseen)
     sums = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"), (-F.sum(lp)).alias("nll"))
     return seqs.select(key).join(sums, key, "left").select(
         key,

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Rows per range aimed at when the number of ranges is chosen from the count.
 ROWS_PER_RANGE = 2_000_000
+# Small tables are cut into ranges as well, so the plan is the same at every size.
+MIN_RANGES = 16
 MAX_RANGES = 65_536
 
 
@@ -63,7 +65,7 @@ def with_global_rank(
     lead = order_cols[0]
     if n_ranges is None:
         total = df.count()
-        n_ranges = max(1, min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE)))
+        n_ranges = max(MIN_RANGES, min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE)))
     bounds = range_bounds(df, lead, n_ranges)
     dtype = df.schema[lead].dataType.simpleString()
     if bounds:
@@ -86,3 +88,25 @@ def with_global_rank(
     return numbered.join(F.broadcast(offsets), "_range").select(
         *df.columns, (F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias(name)
     )
+
+
+def among_smallest(keys: DataFrame, hash_col: str, key_cols: list[str], n: int, bits: int = 60) -> Column:
+    """A condition that holds for the ``n`` smallest rows by ``hash_col``, then ``key_cols``.
+
+    ``hash_col`` is uniform over ``bits`` bits.  Rows are counted by its
+    leading 16 bits, and only the keys that share those of the n-th row are
+    sorted to find it.  Rows are then told by comparison, without a shuffle.
+    """
+    lead = F.shiftright(hash_col, bits - 16)
+    left, place = n, None
+    for value, count in sorted(keys.groupBy(lead.alias("lead")).count().collect()):
+        if left <= count:
+            place = value
+            break
+        left -= count
+    if n <= 0 or place is None:
+        return F.lit(n > 0)
+    order = [hash_col, *key_cols]
+    first = keys.where(lead == place).select(*order).orderBy(*order).limit(left)
+    last = first.orderBy(*[F.desc(c) for c in order]).first()
+    return F.struct(*order) <= F.struct(*[F.lit(last[c]).cast(keys.schema[c].dataType).alias(c) for c in order])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import hash_threshold, stable_hash
-from editcorpus.operators.ranking import with_global_rank
+from editcorpus.operators.ranking import among_smallest, with_global_rank
 
 EOS_ID = 50256
 # Token ids of "</AFTER>" in the byte-level BPE vocabulary, the default stop.
@@ -71,13 +71,10 @@ def exact_test_count(n_rows: int, test_size: float) -> int:
 
 def exact_split(df: DataFrame, key_cols: list[str], test_size: float = 0.01, seed: int = 41) -> DataFrame:
     """Adds ``split``: the ``ceil(test_size * N)`` rows with the smallest key hash are 'test'."""
-    n = df.count()
-    t = exact_test_count(n, test_size)
     hashed = df.withColumn("_h", stable_hash(seed, *key_cols))
-    ranked = with_global_rank(hashed, ["_h", *key_cols], "_rank")
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank") < t, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("_h", "_rank")
+    keys = hashed.select("_h", *key_cols)
+    test = among_smallest(keys, "_h", key_cols, exact_test_count(keys.count(), test_size))
+    return hashed.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_h")
 
 
 def threshold_split(df: DataFrame, key_cols: list[str], test_size: float = 0.01, seed: int = 41) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark session settings for edit-corpus jobs.
 
-On a cluster the session comes from the platform and only the settings
-below that are unset are filled in.  ``spark.checkpoint.dir`` is read
+On a cluster the session and its settings come from the platform; the
+settings below are those of local sessions.  ``spark.checkpoint.dir`` is read
 from the session; a local folder is chosen only when none is configured
 (local runs and tests).
 """

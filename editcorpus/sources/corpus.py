@@ -9,6 +9,8 @@ folder of one JSON object per file, or in compressed JSON-lines shards.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,9 +74,11 @@ def scan_diff_corpus(spark: SparkSession, path: str, layout: str = "table") -> D
             .option("pathGlobFilter", "*.json")
             .json(root)
         )
-        marker = "/" + root.rsplit("/", 1)[-1] + "/"
-        rel = F.element_at(F.split(F.col("_metadata.file_path"), F.lit(marker), 2), 2)
-        return with_record_keys(df.select("*", F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B"))).alias("file_name")))
+        # The folder's own path is cut off as it is, whatever characters it has and however often its name occurs.
+        folder = "/" + re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", root).lstrip("./") + "/"
+        file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        name = F.substring(file, F.instr(file, folder) + len(folder), F.length(file))
+        return with_record_keys(df.select("*", name.alias("file_name")))
     if layout == "jsonl":
         return with_record_keys(read_export(spark, path))
     raise ValueError(f"unknown corpus layout: {layout}")

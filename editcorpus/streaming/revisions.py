@@ -45,10 +45,7 @@ def revision_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", max
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return ST.read_table(spark, path)
-    except Exception:
-        return None
+    return None if ST.existing(spark, path) is None else ST.read_table(spark, path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
