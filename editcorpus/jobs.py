@@ -367,8 +367,7 @@ def pair_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_records_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: pairs, corpus records, hunks, lost hunks and record size."""
     revs = revisions_of(spark, tables_dir)
-    pairs = H.pair_revisions(revs)
-    per_pair = K.corpus_hunks(pairs).select(
+    per_pair = K.corpus_hunks(H.pair_revisions(revs)).select(
         "page_id", "n_hunks", (code_points("before") + code_points("after")).alias("chars")
     )
     records = per_pair.groupBy("page_id").agg(
@@ -376,58 +375,122 @@ def corpus_records_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("n_hunks").cast("bigint").alias("n_hunks"),
         F.sum("chars").cast("bigint").alias("record_chars"),
     )
-    n_pairs = pairs.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_pairs"))
-    pages = revs.select("page_id").distinct()
+    # k distinct revisions make k - 1 pairs.
+    pages = revs.groupBy("page_id").agg((F.count_distinct("rev_id") - 1).alias("n_pairs"))
     z = F.lit(0).cast("bigint")
-    return (
-        pages.join(n_pairs, "page_id", "left")
-        .join(records, "page_id", "left")
-        .select(
-            "page_id",
-            F.coalesce("n_pairs", z).alias("n_pairs"),
-            F.coalesce("n_records", z).alias("n_records"),
-            F.coalesce("n_hunks", z).alias("n_hunks"),
-            (F.coalesce("n_hunks", z) - F.coalesce("n_records", z)).alias("lost_hunks"),
-            F.coalesce("record_chars", z).alias("record_chars"),
-        )
+    return pages.join(records, "page_id", "left").select(
+        "page_id",
+        "n_pairs",
+        F.coalesce("n_records", z).alias("n_records"),
+        F.coalesce("n_hunks", z).alias("n_hunks"),
+        (F.coalesce("n_hunks", z) - F.coalesce("n_records", z)).alias("lost_hunks"),
+        F.coalesce("record_chars", z).alias("record_chars"),
     )
 
 
 # ------------------------------------------------------------ corpus builds
 
 
-def _stored_corpus(spark: SparkSession, corpus: DataFrame, name: str) -> DataFrame:
-    path = output_dir(spark, name)
-    ST.merge_by_key(corpus, path, "record_id")
-    return ST.read_table(spark, path).select(*corpus.columns)
+def _stored_corpus(spark: SparkSession, corpus: DataFrame, output_path: str, n_context_lines: int) -> DataFrame:
+    """Merge a build into the corpus table at ``output_path`` and return the table's records."""
+    ST.merge_by_key(corpus.withColumn("n_context_lines", F.lit(n_context_lines)), output_path, "record_id")
+    return ST.read_table(spark, output_path, "record_id").select(*corpus.columns)
+
 
+def build_diff_corpus(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    n_revisions: int | None = None,
+    n_context_lines: int = 2,
+) -> DataFrame:
+    """Diff corpus of every page history, stored as a table keyed by record_id.
 
-def build_diff_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Diff corpus of every page history, stored as a table keyed by record_id."""
-    corpus = C.build_diff_corpus(revisions_of(spark, tables_dir))
-    return _stored_corpus(spark, corpus, "build_diff_corpus")
+    A build into an ``output_path`` that holds a corpus replaces records with
+    equal keys and keeps all others; without one it gets a new folder.
+    ``n_revisions`` caps the revisions of each page, oldest first.
+    """
+    corpus = C.build_diff_corpus(revisions_of(spark, tables_dir), n_revisions=n_revisions, n_context=n_context_lines)
+    return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_diff_corpus"), n_context_lines)
 
 
-def build_diff_corpus_all_hunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_diff_corpus_all_hunks(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    n_revisions: int | None = None,
+    n_context_lines: int = 2,
+) -> DataFrame:
     """Diff corpus with every hunk of every changed pair."""
-    corpus = C.build_diff_corpus(revisions_of(spark, tables_dir), all_hunks=True)
-    return _stored_corpus(spark, corpus, "build_diff_corpus_all_hunks")
+    corpus = C.build_diff_corpus(
+        revisions_of(spark, tables_dir), n_revisions=n_revisions, n_context=n_context_lines, all_hunks=True
+    )
+    return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_diff_corpus_all_hunks"), n_context_lines)
 
 
-def build_corpus_for_titles(spark: SparkSession, tables_dir: str, list_name: str = "small") -> DataFrame:
+def build_corpus_for_titles(
+    spark: SparkSession,
+    tables_dir: str,
+    list_name: str = "small",
+    output_path: str | None = None,
+    n_context_lines: int = 2,
+) -> DataFrame:
     """Diff corpus of the pages a request list names, with per-request caps."""
     corpus = C.build_diff_corpus(
-        revisions_of(spark, tables_dir), requests=_requests(spark, tables_dir, list_name)
+        revisions_of(spark, tables_dir), requests=_requests(spark, tables_dir, list_name), n_context=n_context_lines
     )
-    return _stored_corpus(spark, corpus, "build_corpus_for_titles")
+    return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_corpus_for_titles"), n_context_lines)
 
 
 def build_corpus_random_pages(
-    spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 0
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 1000,
+    seed: int = 0,
+    output_path: str | None = None,
+    n_revisions: int | None = None,
+    n_context_lines: int = 2,
 ) -> DataFrame:
     """Diff corpus of ``n`` reproducibly drawn pages."""
-    corpus = C.build_diff_corpus(revisions_of(spark, tables_dir), n_random_pages=n, seed=seed)
-    return _stored_corpus(spark, corpus, "build_corpus_random_pages")
+    corpus = C.build_diff_corpus(
+        revisions_of(spark, tables_dir), n_random_pages=n, seed=seed, n_revisions=n_revisions, n_context=n_context_lines
+    )
+    return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_corpus_random_pages"), n_context_lines)
+
+
+def refresh_corpus_pages(
+    spark: SparkSession, tables_dir: str, list_name: str = "small", output_path: str | None = None, n_context_lines: int = 3
+) -> DataFrame:
+    """A full corpus in which a request list's pages are rebuilt with more context lines.
+
+    Both builds go into one folder: the second replaces the records it makes
+    again and keeps all others, and ``n_context_lines`` tells which build a
+    record is from.
+    """
+    path = output_path or output_dir(spark, "refresh_corpus_pages")
+    build_diff_corpus(spark, tables_dir, path)
+    build_corpus_for_titles(spark, tables_dir, list_name, path, n_context_lines)
+    return ST.read_table(spark, path, "record_id").select(*C.CORPUS_COLUMNS, "n_context_lines")
+
+
+def build_corpus_without_reverts(
+    spark: SparkSession, tables_dir: str, max_undone: int = 15, output_path: str | None = None
+) -> DataFrame:
+    """Diff corpus without edits that were soon undone and the edits that undid them."""
+    revisions = revisions_of(spark, tables_dir)
+    undone = H.reverted_revisions(revisions, max_undone).select(F.col("rev_id").alias("new_rev_id"))
+    corpus = C.corpus_from_pairs(H.pair_revisions(revisions).join(undone, "new_rev_id", "left_anti"))
+    return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_corpus_without_reverts"), 2)
+
+
+def attach_revision_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent revision pairs with texts looked up in a store that holds each distinct text once."""
+    path = output_dir(spark, "attach_revision_text")
+    revisions = revisions_of(spark, tables_dir)
+    H.revision_metadata(revisions).write.parquet(f"{path}/revisions")
+    metadata = spark.read.parquet(f"{path}/revisions")
+    H.distinct_texts(revisions, metadata).write.parquet(f"{path}/texts")
+    return H.attach_text(metadata, spark.read.parquet(f"{path}/texts"))
 
 
 def corpus_title_coverage(spark: SparkSession, tables_dir: str, list_name: str = "small") -> DataFrame:

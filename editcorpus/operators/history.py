@@ -30,8 +30,9 @@ from editcorpus.operators.ranking import among_smallest, count_below
 
 ORDER_COLS = ("rev_ts", "rev_id")
 
-# Pages above this many delivered rows are split into buckets.
-DEFAULT_ROWS_PER_BUCKET = 100_000
+# Pages above this many delivered rows are split into buckets.  A task holds
+# the texts of one bucket; hot pages have at most one bucket per this many rows.
+DEFAULT_ROWS_PER_BUCKET = 10_000
 # Timestamps sampled per planned bucket when choosing bucket bounds.
 SAMPLES_PER_BUCKET = 16
 _SAMPLE_SCALE = 1 << 20
@@ -111,42 +112,16 @@ def _bucket_edges(revisions: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def has_hot_pages(revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
-    """Whether any page has more than ``rows_per_bucket`` delivered rows.
-
-    Reads only ``page_id``; the answer is one row at most.
-    """
-    counts = revisions.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > rows_per_bucket).limit(1).count() > 0
-
-
-def _plain_history(revisions: DataFrame) -> DataFrame:
-    """The history window when no page needs splitting: one shuffle by page."""
-    w = Window.partitionBy("page_id").orderBy(*ORDER_COLS)
-    rows = revisions.select(
-        "*",
-        F.lag("rev_id").over(w).alias("prev_rev_id"),
-        F.lag("text").over(w).alias("prev_text"),
-    ).where(F.col("prev_rev_id").isNull() | (F.col("prev_rev_id") != F.col("rev_id")))
-    return rows.select(
-        *revisions.columns,
-        F.row_number().over(w).cast("int").alias("seq"),
-        "prev_rev_id",
-        "prev_text",
-    )
-
-
 def ordered_history(
-    revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, previous: tuple[str, ...] = ("text",)
 ) -> DataFrame:
     """One row per distinct revision with its page position and predecessor.
 
     Adds ``seq`` (1-based position in the page by ``(rev_ts, rev_id)``),
-    ``prev_rev_id`` and ``prev_text`` (NULL for a page's first revision).
-    All input columns are kept; ``ingest_ts`` is that of one delivery.
+    ``prev_rev_id`` and a ``prev_`` column for each of ``previous`` (NULL for
+    a page's first revision).  All input columns are kept; ``ingest_ts`` is
+    that of one delivery.
     """
-    if not has_hot_pages(revisions, rows_per_bucket):
-        return _plain_history(revisions)
     bounds = hot_page_bounds(revisions, rows_per_bucket)
     edges = _bucket_edges(revisions, bounds)
     carry = edges.where(F.col("next_bucket").isNotNull()).select(
@@ -177,8 +152,7 @@ def ordered_history(
     w = Window.partitionBy("page_id", "bucket").orderBy(*ORDER_COLS)
     rows = rows.select(
         "*",
-        F.lag("rev_id").over(w).alias("prev_rev_id"),
-        F.lag("text").over(w).alias("prev_text"),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in ("rev_id", *previous)],
     ).where(
         ~F.col("is_carry")
         & (F.col("prev_rev_id").isNull() | (F.col("prev_rev_id") != F.col("rev_id")))
@@ -188,8 +162,7 @@ def ordered_history(
     return rows.select(
         *[c for c in revisions.columns],
         (F.coalesce(F.col("seq_offset"), F.lit(0)) + F.col("bucket_seq")).cast("int").alias("seq"),
-        "prev_rev_id",
-        "prev_text",
+        *[f"prev_{c}" for c in ("rev_id", *previous)],
     )
 
 
@@ -227,6 +200,62 @@ def pair_revisions(revisions: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER
     return pairs_from_history(ordered_history(revisions, rows_per_bucket))
 
 
+def reverted_revisions(revisions: DataFrame, max_undone: int = 15) -> DataFrame:
+    """``page_id, rev_id`` of reverts and of the revisions they undo.
+
+    A revert brings back an earlier text of its page, not NULL or empty, over
+    1 to ``max_undone`` revisions in between; those are undone.
+    """
+    digests = revisions.select("page_id", "rev_id", "rev_ts", F.sha2("text", 256).alias("digest"), (F.col("text") == "").alias("blank"))
+    history = ordered_history(digests, previous=()).select("page_id", "rev_id", "seq", "digest", "blank")
+    # Equal texts are compared within stretches of a page, each with the end of
+    # the one before it, so a text that keeps coming back is many small groups.
+    reach = max_undone + 1
+    stretch = max(10_000, reach)
+    blocks = F.array_distinct(F.array(F.floor(F.col("seq") / stretch), F.floor((F.col("seq") + reach) / stretch)))
+    same = Window.partitionBy("page_id", "digest", "block").orderBy("seq")
+    reverts = (
+        history.where(F.col("digest").isNotNull() & ~F.col("blank"))
+        .select("page_id", "seq", "digest", F.explode(blocks).alias("block"))
+        .select("page_id", "seq", "block", F.lag("seq").over(same).alias("earlier"))
+        .where((F.floor(F.col("seq") / stretch) == F.col("block")) & (F.col("seq") - F.col("earlier")).between(2, reach))
+    )
+    left_out = reverts.select("page_id", F.explode(F.sequence(F.col("earlier") + 1, F.col("seq"))).alias("seq")).distinct()
+    return history.join(left_out, ["page_id", "seq"], "left_semi").select("page_id", "rev_id")
+
+
+def revision_metadata(revisions: DataFrame) -> DataFrame:
+    """Each revision once, without its text but with ``text_id``: the smallest ``rev_id`` that has the same text."""
+    digests = revisions.groupBy("rev_id").agg(
+        *[F.first(c).alias(c) for c in ("page_id", "title", "rev_ts", "comment")], F.first(F.sha2("text", 256)).alias("digest")
+    )
+    ids = digests.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("rev_id").alias("text_id"))
+    return digests.join(ids, "digest", "left").drop("digest")
+
+
+def distinct_texts(revisions: DataFrame, metadata: DataFrame) -> DataFrame:
+    """``text_id, text``: every distinct text once."""
+    first = metadata.where(F.col("rev_id") == F.col("text_id")).select("rev_id")
+    texts = revisions.select("rev_id", "text").join(first, "rev_id", "left_semi").dropDuplicates(["rev_id"])
+    return texts.withColumnRenamed("rev_id", "text_id")
+
+
+def attach_text(metadata: DataFrame, texts: DataFrame) -> DataFrame:
+    """Adjacent revision pairs with both texts; NULL where a revision has none."""
+    history = ordered_history(metadata, previous=("text_id",)).where(F.col("prev_rev_id").isNotNull())
+    pairs = history.select(
+        "page_id",
+        F.col("prev_rev_id").alias("old_rev_id"),
+        F.col("rev_id").alias("new_rev_id"),
+        F.col("prev_text_id").alias("old_text_id"),
+        F.col("text_id").alias("new_text_id"),
+    )
+    old = texts.select(F.col("text_id").alias("old_text_id"), F.col("text").alias("old_text"))
+    new = texts.select(F.col("text_id").alias("new_text_id"), F.col("text").alias("new_text"))
+    found = pairs.join(old, "old_text_id", "left").join(new, "new_text_id", "left")
+    return found.select(*pairs.columns, "old_text", "new_text")
+
+
 def revision_counts(revisions: DataFrame) -> DataFrame:
     """Distinct revisions per page and the title of its latest revision."""
     return revisions.groupBy("page_id").agg(

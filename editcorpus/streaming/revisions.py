@@ -5,9 +5,7 @@ order.  Three jobs run over it, each restartable from its checkpoint:
 
 * ``ingest_revisions`` keeps a table with one row per revision, the
   first arrival time and the number of deliveries.  Each micro-batch is
-  aggregated per ``rev_id`` and merged by key; every row remembers the
-  last batch applied to it, so a batch replayed after a failure is not
-  counted twice.
+  aggregated per ``rev_id`` and added to what earlier batches counted.
 * ``page_counts`` keeps per-page counts of distinct revisions with
   Spark's streaming deduplication and aggregation state, written out in
   update mode and merged by page.
@@ -18,15 +16,17 @@ order.  Three jobs run over it, each restartable from its checkpoint:
   new pairs only, and records of pairs that a late revision splits are
   deleted.
 
+Every batch is merged under its own id and reads the tables as they were
+before it, so a batch replayed after a failure writes the same rows again.
 No watermark is used: late revisions of any age must still count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editcorpus.operators.history import ORDER_COLS
+from editcorpus.operators.history import ORDER_COLS, ordered_history
 from editcorpus.plans.corpus import corpus_from_pairs, record_key
 from editcorpus.sources import tables as ST
 from editcorpus.sources.revisions import REVISION_SCHEMA
@@ -44,10 +44,6 @@ def revision_feed(spark: SparkSession, folder: str, glob: str = "*.parquet", max
     )
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return None if ST.existing(spark, path) is None else ST.read_table(spark, path)
-
-
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     q = (
         stream.writeStream.outputMode(output_mode)
@@ -64,36 +60,21 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
 
 def merge_revision_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     """Merge one micro-batch of deliveries into the revisions table."""
-    spark = batch.sparkSession
-    part = batch.groupBy("rev_id").agg(
+    arrived = batch.groupBy("rev_id").agg(
         *[F.first(c).alias(c) for c in CONTENT],
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.count(F.lit(1)).alias("n_deliveries"),
     )
-    old = _table_or_none(spark, table)
-    if old is None:
-        combined = part.withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-    else:
-        prev = old.select(
-            "rev_id",
-            F.col("first_ingest_ts").alias("o_first"),
-            F.col("n_deliveries").alias("o_n"),
-            F.col("last_batch").alias("o_last"),
-        ).join(part.select("rev_id"), "rev_id", "left_semi")
-        j = part.join(prev, "rev_id", "left")
-        applied = F.col("o_last").isNotNull() & (F.col("o_last") >= batch_id)
-        combined = j.select(
+    old = ST.read_table(batch.sparkSession, table, "rev_id", before=batch_id, keys=batch.select("rev_id"))
+    if old is not None:
+        counted = old.select("rev_id", F.col("first_ingest_ts").alias("_first"), F.col("n_deliveries").alias("_n"))
+        arrived = arrived.join(counted, "rev_id", "left").select(
             "rev_id",
             *CONTENT,
-            F.when(applied, F.col("o_first"))
-            .otherwise(F.least(F.col("o_first"), F.col("first_ingest_ts")))
-            .alias("first_ingest_ts"),
-            F.when(applied, F.col("o_n"))
-            .otherwise(F.coalesce(F.col("o_n"), F.lit(0)) + F.col("n_deliveries"))
-            .alias("n_deliveries"),
-            F.when(applied, F.col("o_last")).otherwise(F.lit(batch_id)).cast("bigint").alias("last_batch"),
+            F.least("first_ingest_ts", "_first").alias("first_ingest_ts"),
+            (F.col("n_deliveries") + F.coalesce("_n", F.lit(0))).alias("n_deliveries"),
         )
-    ST.merge_by_key(combined, table, "rev_id")
+    ST.merge_by_key(arrived, table, "rev_id", version=batch_id)
 
 
 def ingest_revisions(feed: DataFrame, table: str, checkpoint: str) -> None:
@@ -102,9 +83,8 @@ def ingest_revisions(feed: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def read_revisions_table(spark: SparkSession, table: str) -> DataFrame:
-    return ST.read_table(spark, table).select(
-        "rev_id", *CONTENT, "first_ingest_ts", F.col("n_deliveries").cast("bigint")
-    )
+    """The revisions received so far, each once, with its first arrival and deliveries."""
+    return ST.read_table(spark, table, "rev_id").select("rev_id", *CONTENT, "first_ingest_ts", "n_deliveries")
 
 
 # ------------------------------------------------------------------ counts
@@ -145,7 +125,7 @@ def page_counts(feed: DataFrame, table: str, checkpoint: str) -> None:
     use_disk_state(feed.sparkSession)
     _run(
         page_counts_stream(feed),
-        lambda b, i: ST.merge_by_key(b, table, "page_id"),
+        lambda b, i: ST.merge_by_key(b, table, "page_id", version=i),
         checkpoint,
         output_mode="update",
     )
@@ -156,77 +136,48 @@ def page_counts(feed: DataFrame, table: str, checkpoint: str) -> None:
 
 def _pairs_of(meta: DataFrame) -> DataFrame:
     """Adjacent pairs of revision metadata; ``touches_new`` if either side is new."""
-    w = Window.partitionBy("page_id").orderBy(*ORDER_COLS)
-    return meta.select(
+    return ordered_history(meta, previous=("is_new",)).where(F.col("prev_rev_id").isNotNull()).select(
         "page_id",
-        F.lag("rev_id").over(w).alias("old_rev_id"),
+        F.col("prev_rev_id").alias("old_rev_id"),
         F.col("rev_id").alias("new_rev_id"),
-        (F.lag("is_new").over(w) | F.col("is_new")).alias("touches_new"),
-    ).where(F.col("old_rev_id").isNotNull())
-
-
-def corpus_changes(store: DataFrame | None, new: DataFrame, n_context: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Records to upsert and record keys to delete when ``new`` revisions arrive.
-
-    ``store`` holds the revisions seen before (one row per ``rev_id``),
-    ``new`` the batch's revisions not in it.  Only metadata of the
-    touched pages is ordered; texts are joined to the new pairs only.
-    """
-    pages = new.select("page_id").distinct()
-    order = [c for c in ORDER_COLS if c != "rev_id"]
-    new_meta = new.select("page_id", "rev_id", *order, F.lit(True).alias("is_new"))
-    if store is None:
-        old_meta = new_meta.limit(0)
-        texts = new.select("rev_id", "text")
-    else:
-        old_meta = store.join(pages, "page_id", "left_semi").select(
-            "page_id", "rev_id", *order, F.lit(False).alias("is_new")
-        )
-        texts = store.select("rev_id", "text").unionByName(new.select("rev_id", "text"))
-    after_pairs = _pairs_of(old_meta.unionByName(new_meta))
-    before_pairs = _pairs_of(old_meta)
-    key = ["page_id", "old_rev_id", "new_rev_id"]
-    removed = before_pairs.select(*key).join(after_pairs.select(*key), key, "left_anti")
-    touching = after_pairs.where(F.col("touches_new")).select(*key)
-    meta_new = new.select(F.col("rev_id").alias("new_rev_id"), "title", F.col("comment").alias("revision_comment"))
-    store_meta = (
-        store.select(F.col("rev_id").alias("new_rev_id"), "title", F.col("comment").alias("revision_comment"))
-        if store is not None
-        else meta_new.limit(0)
-    )
-    pairs = (
-        touching.join(store_meta.unionByName(meta_new), "new_rev_id")
-        .join(texts.select(F.col("rev_id").alias("old_rev_id"), F.col("text").alias("old_text")), "old_rev_id")
-        .join(texts.select(F.col("rev_id").alias("new_rev_id"), F.col("text").alias("new_text")), "new_rev_id")
+        (F.col("prev_is_new") | F.col("is_new")).alias("touches_new"),
     )
-    upserts = corpus_from_pairs(pairs, n_context)
-    deletes = removed.select(record_key().alias("record_id"))
-    return upserts, deletes
 
 
 def merge_corpus_batch(batch: DataFrame, batch_id: int, revisions_table: str, corpus_table: str) -> None:
-    """Apply one micro-batch: corpus first, then the revision store.
+    """Apply one micro-batch to the corpus and to the store of revisions seen.
 
-    If a failure falls between the two writes the batch is replayed and
-    recomputes the same corpus changes, so the result is unchanged.
+    Only metadata of the touched pages is ordered.  Texts are read for the
+    pairs next to a new revision and for no others.
     """
     spark = batch.sparkSession
-    store = _table_or_none(spark, revisions_table)
+
+    def seen(keys: DataFrame | None = None) -> DataFrame:
+        stored = ST.read_table(spark, revisions_table, "rev_id", before=batch_id, keys=keys)
+        return batch.select("rev_id", *CONTENT).limit(0) if stored is None else stored
+
     arrived = batch.dropDuplicates(["rev_id"]).select("rev_id", *CONTENT)
-    new = arrived if store is None else arrived.join(store.select("rev_id"), "rev_id", "left_anti")
-    new = new.checkpoint()
+    new = arrived.join(seen(batch).select("rev_id"), "rev_id", "left_anti").checkpoint()
     if new.isEmpty():
         return
-    upserts, deletes = corpus_changes(store, new)
-    ST.merge_by_key(upserts, corpus_table, "record_id", deletes=deletes)
-    ST.merge_by_key(new, revisions_table, "rev_id")
+    meta = ("page_id", *ORDER_COLS)
+    old_meta = seen().join(new.select("page_id").distinct(), "page_id", "left_semi").select(*meta, F.lit(False).alias("is_new"))
+    old_meta = old_meta.checkpoint()
+    key = ["page_id", "old_rev_id", "new_rev_id"]
+    pairs = _pairs_of(old_meta.unionByName(new.select(*meta, F.lit(True).alias("is_new")))).checkpoint()
+    split = _pairs_of(old_meta).join(pairs, key, "left_anti")
+    touched = pairs.where("touches_new").select(*key)
+    sides = touched.select(F.explode(F.array("old_rev_id", "new_rev_id")).alias("rev_id")).distinct()
+    revisions = seen(sides).unionByName(new)
+    older = revisions.select(F.col("rev_id").alias("old_rev_id"), F.col("text").alias("old_text"))
+    newer = revisions.select(
+        F.col("rev_id").alias("new_rev_id"), "title", F.col("comment").alias("revision_comment"), F.col("text").alias("new_text")
+    )
+    records = corpus_from_pairs(touched.join(older, "old_rev_id").join(newer, "new_rev_id"))
+    ST.merge_by_key(records, corpus_table, "record_id", split.select(record_key().alias("record_id")), batch_id)
+    ST.merge_by_key(new, revisions_table, "rev_id", version=batch_id)
 
 
 def maintain_corpus(feed: DataFrame, revisions_table: str, corpus_table: str, checkpoint: str) -> None:
     """Keep the corpus table equal to the corpus of every revision received."""
     _run(feed, lambda b, i: merge_corpus_batch(b, i, revisions_table, corpus_table), checkpoint)
-
-
-def read_table_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The live rows of a table kept by one of these jobs."""
-    return ST.read_table(spark, table)

@@ -125,7 +125,6 @@ def test_hot_page_buckets_give_the_same_history(spark, odd):
     plain = H.ordered_history(revs)
     split = H.ordered_history(revs, rows_per_bucket=7)
     cols = ["rev_id", "page_id", "seq", "prev_rev_id", "prev_text"]
-    assert H.has_hot_pages(revs, 7)
     assert rows(plain, cols) == rows(split, cols)
 
 

@@ -54,16 +54,16 @@ def test_export_keeps_nulls_and_shard_count(spark, sf001):
 def test_keyed_table_merge(spark):
     path = tempfile.mkdtemp(prefix="keyed-") + "/t"
     a = spark.createDataFrame([(i, f"v{i}") for i in range(10)], "k long, v string")
-    ST.merge_by_key(a, path, "k", n_buckets=4)
+    ST.merge_by_key(a, path, "k")
     b = spark.createDataFrame([(3, "new"), (20, "x")], "k long, v string")
     gone = spark.createDataFrame([(5,), (7,)], "k long")
-    ST.merge_by_key(b, path, "k", deletes=gone, n_buckets=4)
-    got = dict(tuple(r) for r in ST.read_table(spark, path).collect())
+    ST.merge_by_key(b, path, "k", deletes=gone)
+    got = dict(tuple(r) for r in ST.read_table(spark, path, "k").collect())
     expected = {i: f"v{i}" for i in range(10) if i not in (5, 7)}
     expected.update({3: "new", 20: "x"})
     assert got == expected
-    ST.merge_by_key(b, path, "k", deletes=gone, n_buckets=4)
-    assert dict(tuple(r) for r in ST.read_table(spark, path).collect()) == expected
+    ST.merge_by_key(b, path, "k", deletes=gone)
+    assert dict(tuple(r) for r in ST.read_table(spark, path, "k").collect()) == expected
 
 
 def test_corpus_job_stores_and_reruns(spark, sf001):
