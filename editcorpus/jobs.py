@@ -1268,6 +1268,8 @@ def evaluate_perplexity(
     as the test split ``fine_tune_model`` stores beside its model.
     """
     seqs = held_out.select("seq_id", "input_ids") if held_out is not None else token_sequences(spark, tables_dir)
+    if model_path is not None and factory is None:
+        return M.perplexity_of(BG.score_corpus(seqs, *BG.load_model(spark, model_path)))
     return M.corpus_perplexity(_scores(spark, seqs, model, model_path, factory))
 
 
@@ -1401,11 +1403,19 @@ def fine_tune_model(
     return spark.read.parquet(f"{path}/history").orderBy("epoch")
 
 
-def generate_edits(spark: SparkSession, tables_dir: str, factory=None, batch_size: int = 8) -> DataFrame:
+def generate_edits(
+    spark: SparkSession,
+    tables_dir: str,
+    factory: Callable | None = None,
+    batch_size: int = 8,
+    max_length: int = 1024,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
     """Prompt, generated text and actual text for every edit of the corpus.
 
     ``factory`` builds the generation model once per worker; the default
-    is the copy-edit baseline.  Generations are cut at the AFTER end tag.
+    is the copy-edit baseline.  Generations end at the AFTER end tag, or where
+    prompt and output reach ``max_length`` tokens.
     """
     prompts = E.format_prompts(edit_examples(spark, tables_dir))
     gen = M.generate_texts(
@@ -1414,6 +1424,8 @@ def generate_edits(spark: SparkSession, tables_dir: str, factory=None, batch_siz
         ["record_id", "edit_idx"],
         batch_size,
         carry=("actual",),
+        max_length=max_length,
+        tokenizer_path=tokenizer_path,
     )
     return gen.select(
         "record_id", "edit_idx", "prompt", M.cut_at_stop_text(F.col("generated")).alias("generated"), "actual"

@@ -16,7 +16,7 @@ Scale notes:
 * Bigram counts are a ``groupBy(prev, token_id)`` with map-side partial
   aggregation; a pair that makes up a third of all tokens is one key of a
   hash aggregate, not a skewed task.  Context and unigram counts have at
-  most one row per vocabulary id, so they are broadcast.
+  most one row per vocabulary id, which Spark broadcasts when they are small.
 * Held-out and test tokens are first reduced to ``(prev, token_id, n)``
   multiplicities, so the join with the bigram table has unique keys on
   both sides and the per-epoch work is proportional to distinct pairs,
@@ -103,9 +103,9 @@ def component_probs(
     multiplicity in another column); unseen contexts and tokens get 0 from
     the count components and the base model's value (``1/V`` if missing).
     """
-    ctx = F.broadcast(contexts.select("prev", F.col("count").alias("_ctx")))
-    uni = F.broadcast(unigrams.select("token_id", F.col("count").alias("_uni")))
-    b0 = F.broadcast(base.select("token_id", F.col("log_prob").alias("_lp0")))
+    ctx = contexts.select("prev", F.col("count").alias("_ctx"))
+    uni = unigrams.select("token_id", F.col("count").alias("_uni"))
+    b0 = base.select("token_id", F.col("log_prob").alias("_lp0"))
     big = bigrams.select("prev", "token_id", F.col("count").alias("_big"))
     j = (
         pairs.join(big, ["prev", "token_id"], "left")
@@ -178,6 +178,18 @@ def score_rows(seqs: DataFrame, model: dict[str, DataFrame], weights: dict[str,
     )
 
 
+def score_corpus(seqs: DataFrame, model: dict[str, DataFrame], weights: dict[str, float], n_unigram_tokens: int) -> DataFrame:
+    """``n_sequences, n_tokens, nll`` of all rows together, from counts of the distinct pairs."""
+    probs = component_probs(
+        pair_counts(seqs), model["bigrams"], model["contexts"], model["unigrams"], model["base"], n_unigram_tokens
+    )
+    totals = probs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_tokens"),
+        (-F.sum(F.col("n") * F.log(mixture(weights)))).alias("nll"),
+    )
+    return seqs.agg(F.count(F.lit(1)).alias("n_sequences")).crossJoin(totals)
+
+
 def save_model(spark: SparkSession, path: str, model: dict[str, DataFrame], weights: dict[str, float], n_unigram_tokens: int) -> None:
     """Writes the count tables, the base model and the weights below ``path``."""
     for name in ("bigrams", "contexts", "unigrams", "base"):

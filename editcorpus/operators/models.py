@@ -9,7 +9,7 @@ driver.
 * Tokenizing uses the ``tokenizers`` library on an Arrow batch.
 * Scoring has two paths.  A context-free model (a table of per-token
   log probabilities, at most one row per vocabulary id) is applied with
-  a broadcast join and sums, all in the JVM.  Any other model implements
+  a join and sums, all in the JVM.  Any other model implements
   ``log_probs(ids) -> array`` and runs in ``mapInArrow``; only
   ``(nll, n_scored)`` per row comes back.
 * Generation implements ``generate(prompts) -> texts`` and runs in
@@ -169,13 +169,19 @@ def with_perplexity(scores: DataFrame) -> DataFrame:
 
 def corpus_perplexity(scores: DataFrame) -> DataFrame:
     """Token-weighted perplexity: ``exp(sum nll / sum n_scored)``, one row."""
-    agg = scores.agg(
-        F.count(F.lit(1)).alias("n_sequences"),
-        F.coalesce(F.sum("n_scored"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.sum("nll").alias("_nll"),
+    return perplexity_of(
+        scores.agg(
+            F.count(F.lit(1)).alias("n_sequences"),
+            F.coalesce(F.sum("n_scored"), F.lit(0)).cast("bigint").alias("n_tokens"),
+            F.sum("nll").alias("nll"),
+        )
     )
-    mean = F.try_divide(F.col("_nll"), F.col("n_tokens").cast("double"))
-    return agg.select("n_sequences", "n_tokens", mean.alias("mean_nll"), F.exp(mean).alias("perplexity"))
+
+
+def perplexity_of(totals: DataFrame) -> DataFrame:
+    """Mean loss and perplexity of summed ``n_sequences, n_tokens, nll``."""
+    mean = F.try_divide(F.col("nll"), F.col("n_tokens").cast("double"))
+    return totals.select("n_sequences", "n_tokens", mean.alias("mean_nll"), F.exp(mean).alias("perplexity"))
 
 
 # --------------------------------------------------------------- generation
@@ -198,18 +204,34 @@ class CopyEditModel:
         return out
 
 
+def cut_to_tokens(text: str, n_tokens: int, tokenizer_path: str) -> str:
+    """The longest start of ``text``, in whole tokens, that encodes to at most ``n_tokens``."""
+    while text:
+        encoded = _tokenizer(tokenizer_path).encode(text, add_special_tokens=False)
+        if len(encoded.ids) <= n_tokens:
+            return text
+        # A character may be several tokens: it goes with the first one that has no room.
+        text = text[: min(encoded.offsets[n_tokens][0], len(text) - 1)] if n_tokens > 0 else ""
+    return text
+
+
 def generate_texts(
     prompts: DataFrame,
     factory: Callable,
     key_cols: list[str],
     batch_size: int = 8,
     carry: tuple[str, ...] = (),
+    max_length: int | None = None,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Adds ``generated`` by calling the model on batches of ``prompt``.
 
     ``carry`` columns pass through unchanged beside the keys, so callers
-    never need to join the generations back to their input.
+    never need to join the generations back to their input.  Prompt and
+    generated text have at most ``max_length`` tokens together; a prompt that
+    leaves no room gets an empty text.
     """
+    path = None if max_length is None else tokenizer_path or default_tokenizer_path()
     holder: dict = {}
     cols = [*key_cols, "prompt", *carry]
     schema = prompts.select(*cols).schema.add("generated", T.StringType())
@@ -223,6 +245,9 @@ def generate_texts(
             gen: list = []
             for i in range(0, len(texts), batch_size):
                 gen += model.generate(texts[i : i + batch_size])
+            if path is not None:
+                room = [max_length - len(ids) for ids in encode_texts(texts, path)]
+                gen = [cut_to_tokens(g, n, path) for g, n in zip(gen, room)]
             arrays = [b.column(i) for i in range(b.num_columns)] + [pa.array(gen, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=[*cols, "generated"])
 

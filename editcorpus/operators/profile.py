@@ -7,9 +7,9 @@ bins are half-open except the last, and a constant column spans
 clamped, then moved by one when it lies outside its double edges, so it
 agrees with ``numpy.histogram`` on every edge case.  The only global
 values are min and max per metric (one row per metric, broadcast).  The
-input is first reduced to exact ``(metric, value)`` counts with a
-map-side-combined aggregation and stored in the checkpoint folder, so an
-expensive input is evaluated once; bins are then summed from those counts.
+values alone are first stored in the checkpoint folder, so an expensive
+input is evaluated once; they are then counted straight into bins, and only
+partial bin counts are shuffled.
 """
 
 from __future__ import annotations
@@ -58,12 +58,9 @@ def histogram(values: DataFrame, bins: int = 100) -> DataFrame:
     left out).  Returns ``metric, bin, lo, hi, count``.
     """
     v = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    # Exact value counts first, stored in the checkpoint folder: the range,
-    # the bin counts and the bin grid all read them, so the input (often a
-    # diff-based plan) is evaluated once; lengths have few distinct values.
     ensure_checkpoint_dir(values.sparkSession)
-    vc = v.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    stats = vc.groupBy("metric").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+    v = v.checkpoint()
+    stats = v.groupBy("metric").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
     stats = stats.select(
         "metric",
         F.when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5).otherwise(F.col("vmin")).alias("lo"),
@@ -75,8 +72,8 @@ def histogram(values: DataFrame, bins: int = 100) -> DataFrame:
     down = F.when(x < _edge(lo, hi, est, bins), est - 1).otherwise(est)
     up = F.when((x >= _edge(lo, hi, down + 1, bins)) & (down != bins - 1), down + 1).otherwise(down)
     # stats holds one row per metric: a bounded broadcast.
-    counts = vc.join(F.broadcast(stats), "metric").groupBy("metric", up.alias("bin")).agg(
-        F.sum("n").alias("count")
+    counts = v.join(F.broadcast(stats), "metric").groupBy("metric", up.alias("bin")).agg(
+        F.count(F.lit(1)).alias("count")
     )
     grid = stats.select("metric", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, ["metric", "bin"], "left").select(

@@ -2,8 +2,8 @@
 
 On a cluster the session and its settings come from the platform; the
 settings below are those of local sessions.  ``spark.checkpoint.dir`` is read
-from the session; a local folder is chosen only when none is configured
-(local runs and tests).
+from the session; only a local session may leave it unset and gets a folder
+of its own.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a scratch one only when unset."""
+    """The session's checkpoint folder; a local session without one gets a scratch folder."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -83,5 +83,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="editcorpus-ckpt-"))
     return spark.sparkContext.getCheckpointDir()

@@ -97,10 +97,18 @@ def _filesystem(path: str):
     if path.startswith("file:"):
         return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
-        return pafs.FileSystem.from_uri(path)
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
     return pafs.LocalFileSystem(), path
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the session's default file system where it names none."""
+    if re.match("[a-z0-9]+:", path):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return path if default.startswith("file:") else f"{default.rstrip('/')}/{path.lstrip('/')}"
+
+
 def write_diff_corpus_files(df: DataFrame, path: str) -> int:
     """Write each record as ``<path>/<record_id>.json``; returns the file count.
 
@@ -110,6 +118,7 @@ def write_diff_corpus_files(df: DataFrame, path: str) -> int:
     the file system of ``path``, so nothing passes through the driver.
     """
     rendered = df.select("record_id", record_json(df).alias("json"))
+    path = _qualified(df.sparkSession, path)
 
     def write_partition(batches):
         import pyarrow as pa
