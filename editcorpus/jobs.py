@@ -1408,14 +1408,15 @@ def generate_edits(
     tables_dir: str,
     factory: Callable | None = None,
     batch_size: int = 8,
-    max_length: int = 1024,
+    max_length: int | None = None,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Prompt, generated text and actual text for every edit of the corpus.
 
     ``factory`` builds the generation model once per worker; the default
-    is the copy-edit baseline.  Generations end at the AFTER end tag, or where
-    prompt and output reach ``max_length`` tokens.
+    is the copy-edit baseline.  Generations end at the AFTER end tag and,
+    with ``max_length``, where prompt and output reach that many tokens; an end
+    tag cut there stays in the text.
     """
     prompts = E.format_prompts(edit_examples(spark, tables_dir))
     gen = M.generate_texts(

@@ -126,3 +126,14 @@ def test_prompt_and_output_stay_within_the_token_limit(spark):
     got = {r["k"]: r for r in M.generate_texts(df, Talker, ["k"], max_length=50).collect()}
     sizes = {k: sum(map(len, M.encode_texts([r["prompt"], r["generated"]], path))) for k, r in got.items()}
     assert 45 <= sizes[1] <= 50 and 45 <= sizes[2] <= 50 and got[3]["generated"] == ""
+
+
+def test_generated_edits_take_a_token_limit(spark, sf001):
+    path = M.default_tokenizer_path()
+    free = {(r["record_id"], r["edit_idx"]): r for r in jobs.generate_edits(spark, sf001).collect()}
+    limited = {(r["record_id"], r["edit_idx"]): r for r in jobs.generate_edits(spark, sf001, max_length=200).collect()}
+    assert set(free) == set(limited)
+    for key, r in limited.items():
+        used, output = map(len, M.encode_texts([r["prompt"], r["generated"]], path))
+        assert output == 0 or used + output <= 200
+        assert (free[key]["generated"] + "\n</AFTER>").startswith(r["generated"])
