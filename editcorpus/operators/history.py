@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import stable_hash
 from editcorpus.operators.ranking import among_smallest, count_below
+from editcorpus.session import ensure_checkpoint_dir
 
 ORDER_COLS = ("rev_ts", "rev_id")
 
@@ -122,8 +123,10 @@ def ordered_history(
     a page's first revision).  All input columns are kept; ``ingest_ts`` is
     that of one delivery.
     """
-    bounds = hot_page_bounds(revisions, rows_per_bucket)
-    edges = _bucket_edges(revisions, bounds)
+    # Both have a few rows for each hot page; stored, they are found only once.
+    ensure_checkpoint_dir(revisions.sparkSession)
+    bounds = hot_page_bounds(revisions, rows_per_bucket).checkpoint()
+    edges = _bucket_edges(revisions, bounds).checkpoint()
     carry = edges.where(F.col("next_bucket").isNotNull()).select(
         F.col("last_rev_id").alias("rev_id"), F.col("next_bucket").alias("carry_bucket")
     )
