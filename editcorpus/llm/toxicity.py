@@ -1,9 +1,10 @@
 """Toxicity from document labels alone, by multiple-instance learning.
 
-A document is toxic if at least one of its sentences is.  Each sentence has a
-logistic score from its words and word beginnings; the document's score is the noisy-or of its
-sentences.  Training sees only document labels, yet the fitted sentence scores
-point at the offending sentences.
+A document is toxic if at least one of its sentences is.  Each sentence with a
+weighted word or word beginning has a logistic score; the document's score is
+that of its most toxic sentence, so that length alone never makes a text toxic.
+Training sees only document labels, through the noisy-or of the same
+sentences, yet the fitted sentence scores point at the offending ones.
 """
 
 from __future__ import annotations
@@ -53,19 +54,13 @@ class SentenceModel:
         lowered = text.lower()
         if len(lowered) != len(text):  # a letter whose lower case is longer: keep positions
             lowered = "".join(c.lower()[0] for c in text)
-        quiet, found = 0, []
-        if not any(map(self._weighted, set(WORD.findall(lowered)))):
-            quiet = len(SENTENCE.findall(lowered))
-        else:
+        found = []
+        if any(map(self._weighted, set(WORD.findall(lowered)))):
             for m in SENTENCE.finditer(lowered):
-                hits = {f for w in WORD.findall(m.group()) for f in self._weighted(w)}
-                if hits:
+                if hits := {f for w in WORD.findall(m.group()) for f in self._weighted(w)}:
                     found.append((m.start(), m.end(), self.bias + sum(self.weights[f] for f in sorted(hits))))
-                else:
-                    quiet += 1
-        z = np.array([s for _, _, s in found])
-        clean = quiet * np.logaddexp(0, self.bias) + np.logaddexp(0, z).sum()
-        return float(-np.expm1(-clean)), [(a, b, float(1 / (1 + np.exp(-s)))) for a, b, s in found]
+        scored = [(a, b, float(1 / (1 + np.exp(-s)))) for a, b, s in found]
+        return max((p for _, _, p in scored), default=0.0), scored
 
 
 def _document_counts(texts: list[str], y: np.ndarray) -> dict[str, list[int]]:
@@ -90,7 +85,7 @@ def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float
 
     The ``n_words`` word features whose document frequency differs most between the
     labels are used.  Noisy-or likelihood is maximised by Adam steps
-    with a small L2 penalty.
+    with a small L2 penalty; sentences without any of the features take no part.
     Without a document of either label every score is near 0.
     """
     if sample["label"].nunique() < 2:
@@ -107,13 +102,13 @@ def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float
     column = {w: i for i, w in enumerate(words)}
     bag, row, col, k = [], [], [], 0
     for d, text in enumerate(texts):
-        for s in SENTENCE.findall(text) or [""]:
-            hits = [column[w] for w in sentence_features(s) & column.keys()]
-            row += [k] * len(hits)
-            col += hits
-            bag.append(d)
-            k += 1
-    bag, row, col = np.array(bag), np.array(row, np.int64), np.array(col, np.int64)
+        for s in SENTENCE.findall(text):
+            if hits := [column[w] for w in sentence_features(s) & column.keys()]:
+                row += [k] * len(hits)
+                col += hits
+                bag.append(d)
+                k += 1
+    bag, row, col = (np.array(a, np.int64) for a in (bag, row, col))
     theta = np.zeros(len(words) + 1)
     theta[-1] = -5.0
     mean, square = np.zeros_like(theta), np.zeros_like(theta)

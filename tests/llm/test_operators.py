@@ -210,6 +210,16 @@ def test_toxicity_learns_sentences_from_documents():
     assert "zzgrr" in text[a:b] and model.sentences("")[0] == 0
 
 
+def test_length_alone_is_not_toxic():
+    model = toxicity.SentenceModel({"zzgrr": 12.0, "mild": 0.5}, -8.0)
+    clean = "Nothing to see here. A mild day. " * 25_000
+    assert model.sentences(clean)[0] < 0.7 <= model.sentences(clean + "You zzgrr.")[0]
+    sample = labelled(1, "zzgrr")
+    fitted = toxicity.fit(sample)
+    clean = ". ".join(sample["text"][sample["label"] == 0]) + ". "
+    assert fitted.sentences(clean * 17)[0] < 0.7 <= fitted.sentences(clean * 17 + "You zzgrr.")[0]
+
+
 def test_quality_tells_prose_from_noise(docs):
     good = labelled(2, "")["text"]
     noise = good.map(lambda t: t.replace(" ", "%%% ").upper())
