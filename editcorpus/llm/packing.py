@@ -56,7 +56,8 @@ class WordEncoder:
             kept = missing & self.older.keys()
             self.known.update((w, self.older[w]) for w in kept)
             # Letters end at a full stop or comma, so such a word has the ids of its letters and of the mark.
-            marked = [w for w in missing - kept if w[-1:] in MARKS and w[:-1].isalpha()]
+            # Beyond Latin-1 a letter may be normalised to one with a combining mark, which joins the punctuation.
+            marked = [w for w in missing - kept if w[-1:] in MARKS and w[:-1].isalpha() and max(w) <= "\xff"]
             new = list(((missing - kept).difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()

@@ -115,6 +115,15 @@ def test_pieces_fill_sequences(docs):
     assert got["sequence_id"].nunique() <= sum(sizes) // 512 + 2
 
 
+def test_words_before_punctuation_have_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    for word in ("\u09b9\u09df", "\u091c\u095c", "AL\u0130", "Caf\u00e9", "\u0414\u0430"):
+        for text in (f"{word}.", f"{word}, {word}"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_repeats_equal_brute_force(docs, monkeypatch):
     data = [(t or "").encode() for t in texts()]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
