@@ -1,9 +1,10 @@
-"""Main text of web pages by the distribution of text over their lines.
+"""Main text of web pages by their marked article or the distribution of text over their lines.
 
 Markup is stripped so that each block element becomes a line and each removed
-part leaves a run of blank lines.  Text lengths are summed over windows of
-neighbouring lines: where the sum surges, the main text starts, and where it
-dives to nothing, it ends.
+part leaves a run of blank lines.  A marked article is taken whole.  Elsewhere
+text lengths are summed over windows of neighbouring lines: the body runs from
+where the sum first surges to where it last dives, and lists of links outside
+it are menus.
 """
 
 from __future__ import annotations
@@ -98,10 +99,10 @@ class _Lines(HTMLParser):
 def main_text(html: str | None) -> str:
     """The main text of one page, its blocks joined by one space; empty if there is none.
 
-    If the page marks an article that holds text, only its lines count and
-    any text is a surge.  Elsewhere lines that are mostly links count as
-    blank, and a stretch needs ``SURGE`` characters in one window or to be
-    the longest.
+    If the page marks an article that holds text, all its lines count.
+    Elsewhere every line counts, however short, except those that are mostly
+    links and lie before the first window of ``SURGE`` characters or after the
+    last one.
     """
     if not html:
         return ""
@@ -109,17 +110,16 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    marked = any(text and inside for text, _, inside in page.lines)
-    sizes = np.array([len(t) if (inside if marked else 2 * linked < len(t)) else 0 for t, linked, inside in page.lines], np.int64)
-    if not sizes.any():
-        return ""
-    padded = np.concatenate([sizes, np.zeros(WINDOW - 1, np.int64)])
-    sums = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).sum(axis=1)
-    change = np.flatnonzero(np.diff(np.concatenate([[0], sums > 0, [0]])))
-    stretches = [(a, b, sums[a:b].max(), sizes[a:b].sum()) for a, b in zip(change[::2], change[1::2])]
-    longest = max(s[3] for s in stretches)
-    kept = [(a, b) for a, b, peak, total in stretches if peak >= (1 if marked else SURGE) or total == longest]
-    return " ".join(page.lines[i][0] for a, b in kept for i in range(a, b) if sizes[i])
+    if marked := [text for text, _, inside in page.lines if text and inside]:
+        return " ".join(marked)
+    sizes = np.array([len(text) if 2 * linked < len(text) else 0 for text, linked, _ in page.lines], np.int64)
+    kept = sizes > 0
+    surges = np.flatnonzero(np.convolve(sizes, np.ones(WINDOW, np.int64)) >= SURGE) if kept.any() else []  # by a window's last line
+    if len(surges):
+        first = max(0, surges[0] - WINDOW + 1)
+        body = first + np.flatnonzero(kept[first : surges[-1] + 1])
+        kept[body[0] : body[-1] + 1] = True
+    return " ".join(text for (text, _, _), keep in zip(page.lines, kept) if text and keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

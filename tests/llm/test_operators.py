@@ -169,6 +169,17 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert [main_text.main_text(h) for h in (None, "", "<br>", "<article></article>", "<article>a</article>")] == ["", "", "", "", "a"]
 
 
+def test_short_lines_between_removed_parts_are_kept():
+    share, advert = '<div class="share">Share this</div>', '<div class="ad">Buy now</div>'
+    menu = '<div><a href="/">Home</a></div><div><a href="/news">News</a></div>'
+    body = "<p>" + "word " * 40 + '</p><p><a href="/more">All the figures</a></p><p>' + "more " * 40 + "</p>"
+    expected = "Rain ahead " + "word " * 40 + "All the figures " + "more " * 40 + "It stays wet."
+    page = f"{menu}<h1>Rain ahead</h1>{share}{body}{advert}<p>It stays wet.</p>{menu}"
+    assert main_text.main_text(page) == expected
+    assert main_text.main_text(f"{menu}<h1>Rain ahead</h1>{share}<p>It stays wet.</p>{menu}") == "Rain ahead It stays wet."
+    assert main_text.main_text(menu) == ""
+
+
 def test_fingerprints_survive_edits(docs):
     got = table(imatch.fingerprint_edits(docs))
     own = texts()
