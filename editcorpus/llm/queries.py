@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editcorpus.llm import imatch, main_text, mixing, neighbours, packing, pii, quality, repeats, simhash, toxicity
+from editcorpus.llm import (
+    alignment,
+    collocations,
+    imatch,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    repeats,
+    repetition,
+    simhash,
+    toxicity,
+)
 from editcorpus.llm.labels import fold
 
 
@@ -15,8 +29,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +104,21 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the text that repeats."""
     cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document's repetition, and whether the quality rules keep it."""
+    return repetition.judge_repetition(_table(spark, tables_dir, "documents")).select(
+        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "line_share", "ngram_shares"
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str, a_file: str | None = None, b_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece BPE match in every document."""
+    a, b = a_file or default_tokenizer("byte_bpe_50k.json"), b_file or default_tokenizer("piece_bpe_32k.model")
+    return alignment.align_tokenizers(_table(spark, tables_dir, "documents"), a, b)
