@@ -7,7 +7,7 @@ only they are counted in all texts.  ``min_count`` doesn't grow with the
 collection, so neither does the number of shards: a shard is a fixed part of
 the tasks, and its counts are added up by Spark.
 
-Mining works on 64-bit hashes and goes from short phrases to long ones, as a
+Mining works on hashes and goes from short phrases to long ones, as a
 phrase is frequent only if its parts are.  What was found is kept in a bitmap
 of fixed size; whatever else falls on its bits is counted too and then dropped,
 so hashes never change the result.
@@ -21,6 +21,8 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +30,10 @@ from xxhash import xxh64_intdigest
 
 from editcorpus.session import ensure_checkpoint_dir
 
-#: Bits of the filter for phrases that are frequent in some shard, a multiple of the 32,768 that Spark's bitmaps hold.
+#: Bits of the filter for phrases that are frequent in some shard, a power of two.
 FILTER_BITS = 1 << 27
+#: Characters of text for each range of hashes that one task mines; twice as many words and word pairs are sent at most.
+PART_CHARS = 1 << 25
 #: Characters of text that are read together; a longer text is read alone.
 BLOCK_CHARS = 4_000_000
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
@@ -67,26 +71,28 @@ class Block:
             hashes ^= hashes >> np.uint64(31)
             yield n, starts, hashes
 
-    def counted(self, n: int, starts: np.ndarray) -> Iterator[tuple[str, int]]:
+    def counted(self, n: int, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The phrases of ``n`` words at ``starts``, told apart by their words, and how often each occurs there."""
         codes = self.ids[starts]
         for k in range(1, n):
             codes = np.unique(codes, return_inverse=True)[1] * len(self.words) + self.ids[starts + k]
         _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        for at, times in zip(starts[first].tolist(), counts.tolist()):
-            yield b" ".join(map(self.words.__getitem__, self.ids[at : at + n].tolist())).decode(), times
+        words = pa.array(self.words, pa.binary()).cast(pa.string())
+        parts = [words.take(pa.array(self.ids[starts[first] + k])) for k in range(n)]
+        return pc.binary_join_element_wise(*parts, " "), counts
 
 
 def in_filter(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(8 * len(found))
+    """Whether the bit that the leading digits of each hash name is set in ``found``, which has a power of two bits."""
+    at = hashes >> np.uint64(65 - (8 * len(found)).bit_length())
     return (found[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     waiting: defaultdict[str, list[str]] = defaultdict(list)
     size = 0
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
+        for lang, text in zip(batch["lang"].to_pylist(), (t.as_py() for t in batch["text"])):
             if text:
                 waiting[lang].append(text)
                 size += len(text)
@@ -97,29 +103,41 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[Block]:
     yield from (Block(*x) for x in waiting.items())
 
 
-def _mined(docs: DataFrame, sizes: tuple[int, ...], shards: int, support: int, found: np.ndarray | None) -> np.ndarray:
-    """Filter of the phrases of ``sizes`` words that reach ``support`` in a shard, added to ``found``."""
+def _mined(docs: DataFrame, sizes: tuple[int, ...], shards: int, support: int, parts: int, found: np.ndarray | None) -> np.ndarray:
+    """Filter of the phrases of ``sizes`` words that reach ``support`` in a shard, added to ``found``.
+
+    Tasks send the hashes of each of ``parts`` ranges as one array of 32-bit
+    numbers, the digits after those that name the range.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(found)
+    digits = parts.bit_length() - 1
+    bits = FILTER_BITS // parts
 
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
         for block in _blocks(batches):
-            hashes = [h for n, _, h in block.phrases(max(sizes), shared.value) if n in sizes]
-            unique, counts = np.unique(np.concatenate(hashes), return_counts=True)
-            yield pd.DataFrame({"shard": shard, "phrase": unique.view(np.int64), "n": counts})
-
-    mined = docs.mapInPandas(mine, "shard int, phrase long, n long").groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
-    # Unsigned remainder of the hash, counted from 1 as Spark's bitmaps are.
-    low = F.col("phrase").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    frequent = mined.where(F.col("n") >= support).select(low.alias("bit"))
-    maps = frequent.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+            hashes = np.concatenate([h for n, _, h in block.phrases(max(sizes), shared.value) if n in sizes])
+            short, counts = np.unique(hashes >> np.uint64(32 - digits), return_counts=True)
+            short = np.repeat(short, np.minimum(counts, support))  # more are not needed to see that it is frequent
+            cuts = np.searchsorted(short, np.arange(1, parts, dtype=np.uint64) << np.uint64(32))
+            sent = [x.astype("<u4").tobytes() for x in np.split(short, cuts)]
+            yield pa.RecordBatch.from_pydict({"part": pa.array(range(parts), pa.int32()), "shard": pa.array([shard] * parts, pa.int32()), "hashes": sent})
+
+    def mine(sent: pd.DataFrame) -> pd.DataFrame:
+        filled = np.zeros(bits, bool)
+        for _, own in sent.groupby("shard")["hashes"]:
+            hashes, counts = np.unique(np.frombuffer(b"".join(own), "<u4"), return_counts=True)
+            filled[hashes[counts >= support] // np.uint32((1 << 32) // bits)] = True
+        return pd.DataFrame({"part": sent["part"][:1], "bits": [np.packbits(filled, bitorder="little").tobytes()]})
+
+    mined = docs.mapInArrow(send, "part int, shard int, hashes binary").groupBy("part").applyInPandas(mine, "part int, bits binary")
     out = np.zeros(FILTER_BITS // 8, np.uint8) if found is None else found.copy()
-    for part, bits in maps.toLocalIterator():
-        out[(part - 1) * len(bits) : part * len(bits)] |= np.frombuffer(bits, np.uint8)
+    for part, own in mined.toLocalIterator():
+        out[part * bits // 8 : (part + 1) * bits // 8] |= np.frombuffer(own, np.uint8)
     return out
 
 
-def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shards: int = 4) -> DataFrame:
+def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shards: int = 2) -> DataFrame:
     """``(lang, words, phrase, n)``: every phrase of up to ``max_words`` words that occurs ``min_count`` times in its language.
 
     The row with 0 words has the number of all words of the language.
@@ -127,25 +145,29 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shar
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     support = -(-min_count // shards)
-    found = _mined(texts, (1, 2), shards, support, None)
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    parts = min(1 << (size // PART_CHARS).bit_length(), FILTER_BITS // 8)
+    found = _mined(texts, (1, 2), shards, support, parts, None)
     for n in range(3, max_words + 1):
-        found = _mined(texts, (n,), shards, support, found)
+        found = _mined(texts, (n,), shards, support, parts, found)
     shared = docs.sparkSession.sparkContext.broadcast(found)
 
-    def count_found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            rows = [(0, "", int(np.count_nonzero(block.ids)))]
+            rows = [(0, pa.array([""]), [np.count_nonzero(block.ids)])]
             for n, starts, hashes in block.phrases(max_words, shared.value):
-                rows += ((n, *x) for x in block.counted(n, starts[in_filter(shared.value, hashes)]))
-            yield pd.DataFrame(rows, columns=["words", "phrase", "n"]).assign(lang=block.lang)
+                rows.append((n, *block.counted(n, starts[in_filter(shared.value, hashes)])))
+            for n, phrases, counts in rows:
+                same = {"lang": [block.lang] * len(phrases), "words": pa.array(np.full(len(phrases), n, np.int32))}
+                yield pa.RecordBatch.from_pydict(same | {"phrase": phrases, "n": pa.array(counts, pa.int64())})
 
-    counts = texts.mapInPandas(count_found, "words int, phrase string, n long, lang string")
+    counts = texts.mapInArrow(count_found, "lang string, words int, phrase string, n long")
     counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("words") == 0) | (F.col("n") >= min_count)).checkpoint()
 
 
 def mine_phrases(
-    docs: DataFrame, min_count: int = 10, max_words: int = 3, top: int = 2000, max_covered: int = 50, shards: int = 4
+    docs: DataFrame, min_count: int = 10, max_words: int = 3, top: int = 2000, max_covered: int = 50, shards: int = 2
 ) -> DataFrame:
     """The ``top`` phrases of each language by how much more often their words meet than their counts suggest.
 
