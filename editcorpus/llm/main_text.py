@@ -89,6 +89,9 @@ class _Lines(HTMLParser):
         elif tag == "a":
             self.link = max(0, self.link - 1)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)  # as browsers do, whatever the section's keyword is
+
     def handle_data(self, data: str) -> None:
         if not self.removed:
             self.parts.append(data)

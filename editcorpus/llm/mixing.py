@@ -52,7 +52,7 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``_mix``: ``size``, ``source_size``, ``target`` and ``copies`` of each row.
 
-    ``size`` counts words, 0 for a null text.  ``preference`` names a column
+    An own column of that name is left out.  ``size`` counts words, 0 for a null text.  ``preference`` names a column
     of positive factors on the copies of a document; null and negative ones
     count as 0.  Taken words end within half a document of the target unless
     ``max_copies`` leaves no more to take.  Choices depend on the seed and the
@@ -60,6 +60,12 @@ def mix_sources(
     source is a source of its own.  Only one row for each source reaches the
     driver, and no text is shuffled.
     """
+    mixed = _mixed(docs, weights, share, max_copies, preference, seed)
+    return mixed.select(*[F.col("_doc")[c].alias(c) for c in docs.columns if c != "_mix"], "_mix")
+
+
+def _mixed(docs: DataFrame, weights: tuple[float, ...], share: float, max_copies: float, preference: str | None, seed: int) -> DataFrame:
+    """Each row as a struct ``_doc``, with its ``_mix``."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     factor = F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(0.0)), F.lit(0.0)) if preference else F.lit(1.0)
@@ -109,7 +115,7 @@ def mix_sources(
         | ((F.col("range") == F.col("edge")) & (F.struct("rank", "tie") <= F.col("last")))
     )
     copies = F.col("whole") + F.when(F.coalesce(sampled, F.lit(False)), 1).otherwise(0)
-    return joined.select("_doc.*", F.struct("size", "source_size", "target", copies.cast("int").alias("copies")).alias("_mix"))
+    return joined.select("_doc", F.struct("size", "source_size", "target", copies.cast("int").alias("copies")).alias("_mix"))
 
 
 def _plain(value):
@@ -165,7 +171,9 @@ def _rates(narrow: DataFrame, totals: pd.DataFrame, max_copies: float) -> pd.Ser
     return rates
 
 
-def repeat_documents(docs: DataFrame, **options) -> DataFrame:
+def repeat_documents(
+    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, max_copies: float = 2.0, preference: str | None = None, seed: int = 2
+) -> DataFrame:
     """``docs`` with each row as often as :func:`mix_sources` takes it."""
-    mixed = mix_sources(docs, **options).where("_mix.copies > 0")
-    return mixed.withColumn("_mix", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select(*docs.columns)
+    mixed = _mixed(docs, weights, share, max_copies, preference, seed).where("_mix.copies > 0")
+    return mixed.select("_doc", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select("_doc.*")

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,6 +28,8 @@ from editcorpus.session import ensure_checkpoint_dir
 
 #: Words after which a Python worker forgets those not met again.
 CACHED_WORDS = 250_000
+#: Characters of the longest word that is remembered: without spaces, a "word" can be a whole text.
+CACHED_LENGTH = 40
 MARKS = frozenset(".,")
 #: Parts in which the pieces of one length are ranked.
 PARTS = 256
@@ -62,6 +65,11 @@ class WordEncoder:
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 self.known[word] = array("I", found.ids).tobytes()
             self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
+            found = b"".join(map(self.known.__getitem__, words))
+            for word in (*new, *marked):
+                if len(word) > CACHED_LENGTH:
+                    del self.known[word]
+            return found
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -83,19 +91,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_i
     key = docs.schema["doc_id"].dataType.simpleString()
     out = f"doc_id {key}, piece int, start long, length long, ids_crc32 long"
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         encoder = _encoder(shared.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
+            for row, text in enumerate(batch["text"]):
+                ids = encoder.encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            row, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
+            columns = [batch["doc_id"].take(pa.array(row)), pa.array(numbers[0], pa.int32()), *map(pa.array, numbers[1:])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, out)
+    return docs.select("doc_id", "text").mapInArrow(cut, out)
 
 
 def plan_slots(counts: dict[int, int], length: int = 4096) -> pd.DataFrame:

@@ -71,7 +71,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if at >= done["ip"] and at >= run_end:
                 if m := IP.match(text, at):
                     done["ip"] = m.end()
-                    if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+                    if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m.group().split("."))):
                         spans.append(("ip", at, m.end()))
                 else:
                     run_end = DIGITS.match(text, at).end()

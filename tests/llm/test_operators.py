@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -93,6 +94,8 @@ def test_mix_meets_targets(docs):
     off = (by["taken"].sum() - by["target"].first()).abs()
     assert (off <= by["size"].max() / 2 + 1).all()
     assert by["target"].first().sum() == pytest.approx(1.5 * got["size"].sum())
+    repeated = mixing.repeat_documents(docs.withColumn("_mix", F.lit(1)))
+    assert repeated.columns == [*docs.columns, "_mix"]
     repeated = mixing.repeat_documents(docs)
     assert repeated.columns == docs.columns and repeated.count() == got["copies"].sum()
 
@@ -124,6 +127,26 @@ def test_words_before_punctuation_have_the_ids_of_the_tokenizer():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_pieces_are_those_of_the_tokenizer(spark):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    rows = [(2**60 + 1, "Rain, then sun. " * 40), (None, None), (2**60 + 3, "\u6c34" * 900 + " " + "ab" * 60), (2**60 + 5, "")]
+    got = packing.token_pieces(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), TOKENIZER, length=100).collect()
+    expected = []
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        parts = [ids[i : i + 100] for i in range(0, len(ids), 100)]
+        expected += [(doc_id, k, 100 * k, len(p), zlib.crc32(np.array(p, "<u4").tobytes())) for k, p in enumerate(parts)]
+    assert list(map(tuple, got)) == expected
+
+
+def test_long_words_are_not_remembered():
+    with open(TOKENIZER, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    for i in range(50):
+        encoder.encode(f"{chr(0x4E00 + i) * 1000} {'x' * 100}. short")
+    assert max(map(len, encoder.known)) <= packing.CACHED_LENGTH
+
+
 def test_repeats_equal_brute_force(docs, monkeypatch):
     data = [(t or "").encode() for t in texts()]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
@@ -155,6 +178,11 @@ def test_personal_data_equals_patterns():
     assert pii.redact(None) is None and pii.redact("") == ""
 
 
+def test_long_runs_of_digits_are_no_addresses():
+    zeros = "0" * 5000
+    assert [s[0] for s in pii.find_spans(f"{zeros}.1.1.1 and {zeros}9999.1.1.1")] == ["ip"]
+
+
 def test_redaction_keeps_columns(docs):
     got = pii.redact_documents(docs)
     assert got.columns == docs.columns and table(got)["text"].tolist() == texts()
@@ -169,6 +197,10 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert [main_text.main_text(h) for h in (None, "", "<br>", "<article></article>", "<article>a</article>")] == ["", "", "", "", "a"]
 
 
+def test_unknown_marked_sections_are_comments():
+    assert main_text.main_text("<article>a <![foo[ b]]> c <![CDATA[ d ]]> e</article>") in ("a c e", "a c d ]]> e")
+
+
 def test_short_lines_between_removed_parts_are_kept():
     share, advert = '<div class="share">Share this</div>', '<div class="ad">Buy now</div>'
     menu = '<div><a href="/">Home</a></div><div><a href="/news">News</a></div>'
