@@ -10,11 +10,17 @@ folder of one JSON object per file, or in compressed JSON-lines shards.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editcorpus.session import ensure_checkpoint_dir
+
 CORPUS_FIELDS = ("before", "after", "diff_text", "title", "revision_comment")
 
 CORPUS_RECORD_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in CORPUS_FIELDS])
@@ -113,32 +119,48 @@ def write_diff_corpus_files(df: DataFrame, path: str) -> int:
     """Write each record as ``<path>/<record_id>.json``; returns the file count.
 
     Files with the same name are replaced and other files in the folder
-    are kept, so a rerun into the same folder merges by key.  The JSON is
-    rendered in the JVM; each task then writes its own records through
-    the file system of ``path``, so nothing passes through the driver.
+    are kept, so a rerun into the same folder merges by key.  Every attempt of
+    a task writes into a folder of its own below ``<path>/_staging-...``, which
+    readers skip; only when all tasks are done do tasks move the files of the
+    finished attempts to their places.  So tasks that fail or run twice leave
+    nothing, and no list of files passes through the driver.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     rendered = df.select("record_id", record_json(df).alias("json"))
     path = _qualified(df.sparkSession, path)
 
-    def write_partition(batches):
-        import pyarrow as pa
+    staging = f"_staging-{uuid.uuid4().hex}"
 
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(path)
-        filesystem.create_dir(root, recursive=True)
-        n = 0
+        attempt = f"{staging}/{uuid.uuid4().hex}"
         for batch in batches:
-            for rid, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                target = f"{root}/{rid}.json"
-                parent = target.rsplit("/", 1)[0]
-                if parent != root:
-                    filesystem.create_dir(parent, recursive=True)
+            names = batch.column(0).to_pylist()
+            for name, text in zip(names, batch.column(1).to_pylist()):
+                target = f"{root}/{attempt}/{name}.json"
+                filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
                 with filesystem.open_output_stream(target) as out:
                     out.write(text.encode("utf-8"))
-                n += 1
-        yield pa.RecordBatch.from_pylist([{"written": n}], schema=pa.schema([("written", pa.int64())]))
+            yield pa.RecordBatch.from_pydict({"attempt": pa.array([attempt] * len(names), pa.string()), "name": batch.column(0)})
 
-    total = rendered.mapInArrow(write_partition, "written long").agg(F.sum("written")).first()[0]
-    return int(total or 0)
+    def move_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(path)
+        for batch in batches:
+            for attempt, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                written, target = f"{root}/{attempt}/{name}.json", f"{root}/{name}.json"
+                # A repeated task finds the files that its first attempt moved at their places.
+                if filesystem.get_file_info(written).type == FileType.File:
+                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    filesystem.move(written, target)
+            yield pa.RecordBatch.from_pydict({"moved": pa.array([batch.num_rows], pa.int64())})
+
+    filesystem, root = _filesystem(path)
+    filesystem.create_dir(f"{root}/{staging}", recursive=True)
+    try:
+        finished = rendered.mapInArrow(write_partition, "attempt string, name string").checkpoint()
+        return finished.mapInArrow(move_partition, "moved long").agg(F.coalesce(F.sum("moved"), F.lit(0))).first()[0]
+    finally:
+        filesystem.delete_dir(f"{root}/{staging}")
 
 
 def export_corpus(df: DataFrame, path: str, n_shards: int = 16) -> None:

@@ -2,10 +2,7 @@
 
 Revisions are read with a declared schema so that a file whose columns
 drift fails instead of silently changing types.  Parquet and JSON lines
-are supported.  MediaWiki XML exports are not read directly: with
-``rowTag="page"`` a page's whole history becomes one row, which is
-unbounded for a busy page, so such exports should first be converted to
-one row per revision.
+are supported here, MediaWiki XML exports in :mod:`editcorpus.sources.dumps`.
 """
 
 from __future__ import annotations

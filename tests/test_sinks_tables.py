@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from editcorpus import jobs
 from editcorpus.sources import corpus as SC
 from editcorpus.sources import tables as ST
@@ -41,6 +44,22 @@ def test_files_round_trip_and_merge(spark):
     assert merged == {"page1_rev2_rev3": "  a\n\tb ", "export-0/x y+z": "", "page9_rev1_rev2": "new"}
 
 
+def test_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
+    df = _odd_records(spark).coalesce(1)
+    SC.write_diff_corpus_files(df, str(tmp_path))
+    before = {p: p.read_text() for p in tmp_path.rglob("*.json")}
+    own = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")  # files are written before the task fails
+    try:
+        failing = df.withColumn("before", F.when(F.col("record_id") == "page9_rev1_rev2", F.raise_error(F.lit("stopped"))).otherwise(F.lit("new")))
+        with pytest.raises(Exception, match="stopped"):
+            SC.write_diff_corpus_files(failing, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", own)
+    assert {p: p.read_text() for p in tmp_path.rglob("*") if p.is_file() and not p.name.endswith(".crc")} == before
+    assert not list(tmp_path.glob("_staging*"))
+
+
 def test_export_keeps_nulls_and_shard_count(spark, sf001):
     out = jobs.export_corpus(spark, sf001, n_shards=4)
     src = spark.read.parquet(f"{sf001}/diff_files.parquet")
