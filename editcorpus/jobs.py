@@ -26,6 +26,7 @@ from editcorpus.operators import ranking as R
 from editcorpus.operators import hunks as K
 from editcorpus.operators import models as M
 from editcorpus.operators import profile as P
+from editcorpus.operators import provenance as LP
 from editcorpus.operators import tokens as T
 from editcorpus.plans import corpus as C
 from editcorpus.session import ensure_checkpoint_dir, ship_package
@@ -220,6 +221,11 @@ SELECT page_id, title, n_revisions FROM q WHERE k = 1
 """
 
 
+def line_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revision that introduced each line of every page's latest text."""
+    return LP.line_provenance(revisions_of(spark, tables_dir))
+
+
 def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: deliveries, distinct revisions, repeated deliveries, longest delay.
 
