@@ -13,12 +13,14 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editcorpus.functions.hashing import stable_hash
 from editcorpus.functions.text import code_points
+from editcorpus.operators import activity as A
 from editcorpus.operators import bigram as BG
 from editcorpus.operators import examples as E
 from editcorpus.operators import history as H
@@ -31,6 +33,7 @@ from editcorpus.operators import tokens as T
 from editcorpus.plans import corpus as C
 from editcorpus.session import ensure_checkpoint_dir, ship_package
 from editcorpus.sources import corpus as SC
+from editcorpus.sources import deltas as SD
 from editcorpus.sources import revisions as SR
 from editcorpus.sources import tables as ST
 
@@ -226,6 +229,48 @@ def line_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LP.line_provenance(revisions_of(spark, tables_dir))
 
 
+def store_revision_deltas(spark: SparkSession, tables_dir: str, output_path: str | None = None, max_read: int = 50) -> DataFrame:
+    """Store all texts as full texts and changes, then restore them from the store.
+
+    ``output_path`` names the store's folder; by default it gets a new one.
+    """
+    path = output_path or output_dir(spark, "revision_deltas")
+    SD.write_delta_store(revisions_of(spark, tables_dir), path, max_read)
+    return SD.restore_texts(spark, path).select("rev_id", "page_id", "text", "stored_bytes", "n_read")
+
+
+def page_texts_at_dates(spark: SparkSession, tables_dir: str, times: list[datetime] | None = None) -> DataFrame:
+    """Every page's text at each of ``times``, by default at the start of each year from 2016 to 2027."""
+    return H.texts_at(revisions_of(spark, tables_dir), times or [datetime(year, 1, 1) for year in range(2016, 2028)])
+
+
+# DuckDB statement of what page_texts_at_dates returns with its defaults:
+# each page's last revision at the start of each year.
+PAGE_TEXTS_AT_DATES_SQL = r"""
+WITH r AS (SELECT DISTINCT rev_id, page_id, title, rev_ts, text FROM revisions),
+t AS (SELECT make_timestamp(y, 1, 1, 0, 0, 0) AS as_of FROM range(2016, 2028) AS years(y)),
+k AS (
+  SELECT as_of, r.*, row_number() OVER (PARTITION BY as_of, page_id ORDER BY rev_ts DESC, rev_id DESC) AS k
+  FROM t JOIN r ON rev_ts <= as_of
+)
+SELECT as_of, page_id, rev_id, title, rev_ts, text FROM k WHERE k = 1
+"""
+
+
+def approx_edit_activity(
+    spark: SparkSession, tables_dir: str, ranges: list[tuple[date, date]] | None = None, output_path: str | None = None
+) -> DataFrame:
+    """Estimated distinct pages and revisions edited in ranges of days, from stored daily sketches.
+
+    Merges the revisions into the sketches at ``output_path``, by default a
+    new folder; ranges default to each year from 2015 to 2026 and all of them.
+    """
+    path = output_path or output_dir(spark, "edit_activity")
+    A.add_edits(revisions_of(spark, tables_dir), path)
+    years = [(date(y, 1, 1), date(y, 12, 31)) for y in range(2015, 2027)]
+    return A.edits_between(spark, path, ranges or [*years, (date(2015, 1, 1), date(2026, 12, 31))])
+
+
 def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: deliveries, distinct revisions, repeated deliveries, longest delay.
 

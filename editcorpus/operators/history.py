@@ -22,6 +22,8 @@ Only page-level aggregates (one row per hot page or per bucket, bounded by
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -259,6 +261,24 @@ def attach_text(metadata: DataFrame, texts: DataFrame) -> DataFrame:
     return found.select(*pairs.columns, "old_text", "new_text")
 
 
+def texts_at(revisions: DataFrame, times: list[datetime]) -> DataFrame:
+    """Every page as it stood at each of ``times``: its last revision until then, with its text as it is.
+
+    Each revision counts for the first of the times that it can be seen at;
+    where a page has none, its revision of the time before stays.  Texts are
+    joined last, so only the chosen revisions carry one.
+    """
+    times = sorted(set(times))
+    at = F.array(*[F.lit(t.isoformat()).cast("timestamp_ntz") for t in times])
+    place = count_below(at, F.col("rev_ts")).alias("place")
+    newest = revisions.groupBy("page_id", place).agg(F.max(F.struct(*ORDER_COLS)).alias("last")).where(F.col("place") < len(times))
+    following = F.lead("place", 1, len(times)).over(Window.partitionBy("page_id").orderBy("place"))  # a row for each time at most
+    newest = newest.withColumn("until", following - 1)
+    shown = newest.select("page_id", F.col("last.rev_id").alias("rev_id"), F.explode(F.sequence("place", "until")).alias("place"))
+    texts = distinct_revisions(revisions.select("rev_id", "title", "rev_ts", "text"))
+    return shown.join(texts, "rev_id").select(F.get(at, F.col("place")).alias("as_of"), "page_id", "rev_id", "title", "rev_ts", "text")
+
+
 def revision_counts(revisions: DataFrame) -> DataFrame:
     """Distinct revisions per page and the title of its latest revision."""
     return revisions.groupBy("page_id").agg(

@@ -27,6 +27,7 @@ STATEMENTS = {
     "select_pages": jobs.SELECT_PAGES_SQL,
     "revision_counts": jobs.REVISION_COUNTS_SQL,
     "feed_delivery_audit": jobs.FEED_DELIVERY_AUDIT_SQL,
+    "page_texts_at_dates": jobs.PAGE_TEXTS_AT_DATES_SQL,
     "sample_pages": jobs.SAMPLE_PAGES_SQL,
     "sample_articles": jobs.SAMPLE_ARTICLES_SQL,
     "top_pages_by_revisions": jobs.TOP_PAGES_BY_REVISIONS_SQL,
