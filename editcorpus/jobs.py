@@ -29,6 +29,7 @@ from editcorpus.operators import hunks as K
 from editcorpus.operators import models as M
 from editcorpus.operators import profile as P
 from editcorpus.operators import provenance as LP
+from editcorpus.operators import splits as SW
 from editcorpus.operators import tokens as T
 from editcorpus.plans import corpus as C
 from editcorpus.session import ensure_checkpoint_dir, ship_package
@@ -465,6 +466,21 @@ def build_diff_corpus(
     return _stored_corpus(spark, corpus, output_path or output_dir(spark, "build_diff_corpus"), n_context_lines)
 
 
+def split_corpus_without_overlap(
+    spark: SparkSession, tables_dir: str, test_size: float = 0.01, min_len: int = 40, seed: int = 41, output_path: str | None = None
+) -> DataFrame:
+    """Split the diff corpus so that no page and no longer line of text is on both sides.
+
+    The records are written below ``output_path``, by default a new folder,
+    in one folder for each split.
+    """
+    path = output_path or output_dir(spark, "corpus_splits")
+    records = C.build_diff_corpus(revisions_of(spark, tables_dir)).checkpoint()
+    split = SW.split_without_overlap(records, test_size, min_len, seed)
+    records.join(split.select("record_id", "group_id", "split"), "record_id").write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("record_id", "page_id", "group_id", "split")
+
+
 def build_diff_corpus_all_hunks(
     spark: SparkSession,
     tables_dir: str,
