@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,15 +72,15 @@ class Block:
             hashes ^= hashes >> np.uint64(31)
             yield n, starts, hashes
 
-    def counted(self, n: int, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The phrases of ``n`` words at ``starts``, told apart by their words, and how often each occurs there."""
+    def counted(self, n: int, starts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The phrases of ``n`` words at ``starts``, told apart by their words, how often each occurs there, and which start shows it."""
         codes = self.ids[starts]
         for k in range(1, n):
             codes = np.unique(codes, return_inverse=True)[1] * len(self.words) + self.ids[starts + k]
         _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-        words = pa.array(self.words, pa.binary()).cast(pa.string())
+        words = pa.array(self.words, pa.binary())
         parts = [words.take(pa.array(self.ids[starts[first] + k])) for k in range(n)]
-        return pc.binary_join_element_wise(*parts, " "), counts
+        return pc.binary_join_element_wise(*parts, b" "), counts, first
 
 
 def in_filter(found: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -152,18 +153,44 @@ def count_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, shar
         found = _mined(texts, (n,), shards, support, parts, found)
     shared = docs.sparkSession.sparkContext.broadcast(found)
 
-    def count_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            rows = [(0, pa.array([""]), [np.count_nonzero(block.ids)])]
+            rows = [(0, block.lang, 0, _packed(pa.array([b""]), np.array([np.count_nonzero(block.ids)])))]
             for n, starts, hashes in block.phrases(max_words, shared.value):
-                rows.append((n, *block.counted(n, starts[in_filter(shared.value, hashes)])))
-            for n, phrases, counts in rows:
-                same = {"lang": [block.lang] * len(phrases), "words": pa.array(np.full(len(phrases), n, np.int32))}
-                yield pa.RecordBatch.from_pydict(same | {"phrase": phrases, "n": pa.array(counts, pa.int64())})
-
-    counts = texts.mapInArrow(count_found, "lang string, words int, phrase string, n long")
-    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("words") == 0) | (F.col("n") >= min_count)).checkpoint()
+                passed = in_filter(shared.value, hashes)
+                phrases, counts, first = block.counted(n, starts[passed])
+                part = hashes[passed][first] >> np.uint64(32) >> np.uint64(33 - parts.bit_length())
+                order = np.argsort(part, kind="stable")
+                phrases, counts = phrases.take(pa.array(order)), counts[order]
+                cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64)).tolist()
+                rows += [(k, block.lang, n, _packed(phrases[i:j], counts[i:j])) for k, (i, j) in enumerate(pairwise(cuts)) if i < j]
+            yield pa.RecordBatch.from_pydict(dict(zip(("part", "lang", "words", "phrases"), map(list, zip(*rows)))), sent)
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (lang, words), own in rows.groupby(["lang", "words"])["phrases"]:
+            counts = pa.concat_tables(map(_unpacked, own)).group_by("phrase").aggregate([("n", "sum")])
+            if words:
+                counts = counts.filter(pc.field("n_sum") >= min_count)
+            phrases = counts["phrase"].cast(pa.string()).to_pandas()
+            out.append(pd.DataFrame({"phrase": phrases, "n": counts["n_sum"].to_numpy(), "lang": lang, "words": words}))
+        return pd.concat(out)[["lang", "words", "phrase", "n"]]
+
+    sent = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("words", pa.int32()), ("phrases", pa.binary())])
+    counts = texts.mapInArrow(send, "part int, lang string, words int, phrases binary")
+    return counts.groupBy("part").applyInPandas(add_up, "lang string, words int, phrase string, n long").checkpoint()
+
+
+def _packed(phrases: pa.Array, counts: np.ndarray) -> bytes:
+    """Phrases and their counts in few bytes; no phrase has a line break."""
+    listed = b"\n".join(phrases.to_pylist())
+    return zstandard.compress(np.array([len(counts), *counts], "<u4").tobytes() + listed, 1)
+
+
+def _unpacked(packed: bytes) -> pa.Table:
+    data = zstandard.decompress(packed)
+    end = 4 + 4 * int.from_bytes(data[:4], "little")
+    return pa.table({"phrase": pa.array(data[end:].split(b"\n"), pa.binary()), "n": np.frombuffer(data[4:end], "<u4").astype(np.int64)})
 
 
 def mine_phrases(
