@@ -1130,7 +1130,7 @@ FROM p
 def batch_padding_stats(spark: SparkSession, tables_dir: str, batch_size: int = 8) -> DataFrame:
     """Padding waste per batch."""
     lens = token_sequences(spark, tables_dir).select("seq_id", F.size("input_ids").alias("n"))
-    batched = T.assign_batches(lens, ["seq_id"], batch_size)
+    batched = T.number_batches(lens, ["seq_id"], batch_size)
     per = batched.groupBy("batch_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_rows"),
         F.max("n").cast("int").alias("max_len"),
@@ -1475,14 +1475,14 @@ def generate_edits(
     tables_dir: str,
     factory: Callable | None = None,
     batch_size: int = 8,
-    max_length: int | None = None,
+    max_length: int | None = 1024,
     tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Prompt, generated text and actual text for every edit of the corpus.
 
     ``factory`` builds the generation model once per worker; the default
-    is the copy-edit baseline.  Generations end at the AFTER end tag and,
-    with ``max_length``, where prompt and output reach that many tokens; an end
+    is the copy-edit baseline.  Generations end at the AFTER end tag and where
+    prompt and output reach ``max_length`` tokens, unless that is None; an end
     tag cut there stays in the text.
     """
     prompts = E.format_prompts(edit_examples(spark, tables_dir))

@@ -86,7 +86,7 @@ def threshold_split(df: DataFrame, key_cols: list[str], test_size: float = 0.01,
     )
 
 
-def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int = 8) -> DataFrame:
+def number_batches(df: DataFrame, order_cols: list[str], batch_size: int = 8) -> DataFrame:
     """Adds ``batch_id`` (rank div batch_size) and ``pos`` (rank mod batch_size)."""
     ranked = with_global_rank(df, order_cols, "_rank")
     return ranked.withColumns(
@@ -97,8 +97,20 @@ def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int = 8) ->
     ).drop("_rank")
 
 
+def assign_batches(df: DataFrame, order_cols: list[str], batch_size: int = 8, col: str = "input_ids") -> DataFrame:
+    """Adds ``batch_id``, ``pos`` and the size of the ``longest`` row of the batch.
+
+    ``order_cols`` are a key.  Ranks and lengths are found on the keys alone and
+    joined back, so the token arrays are shuffled once at most.
+    """
+    sizes = df.select(*order_cols, F.size(col).alias("longest"))
+    longest = F.max("longest").over(Window.partitionBy("batch_id"))
+    places = number_batches(sizes, order_cols, batch_size).withColumn("longest", longest)
+    return df.join(places, order_cols).select(*df.columns, "batch_id", "pos", "longest")
+
+
 def collate(df: DataFrame, pad_id: int = EOS_ID, side: str = "right", col: str = "input_ids") -> DataFrame:
-    """Pads each batch to its longest row; adds ``attention_mask`` and ``labels``.
+    """Pads each row of :func:`assign_batches` to its batch's longest; adds ``attention_mask`` and ``labels``.
 
     Labels equal the padded ids except ``-100`` wherever the id is the
     pad id (real end tokens included, since pad is the end token); they
@@ -107,9 +119,7 @@ def collate(df: DataFrame, pad_id: int = EOS_ID, side: str = "right", col: str =
     if side not in ("left", "right"):
         raise ValueError("side must be 'left' or 'right'")
     ids = F.col(col)
-    longest = F.max(F.size(ids)).over(Window.partitionBy("batch_id"))
-    with_l = df.withColumn("_L", longest)
-    n_pad = F.col("_L") - F.size(ids)
+    n_pad = F.col("longest") - F.size(ids)
     pad = F.array_repeat(F.lit(pad_id), n_pad)
     ones = F.array_repeat(F.lit(1), F.size(ids))
     zeros = F.array_repeat(F.lit(0), n_pad)
@@ -117,8 +127,8 @@ def collate(df: DataFrame, pad_id: int = EOS_ID, side: str = "right", col: str =
         padded, mask = F.concat(ids, pad), F.concat(ones, zeros)
     else:
         padded, mask = F.concat(pad, ids), F.concat(zeros, ones)
-    out = with_l.withColumns({col: padded, "attention_mask": mask})
+    out = df.withColumns({col: padded, "attention_mask": mask})
     return out.withColumn(
         "labels",
         F.transform(F.col(col), lambda x: F.when(x == pad_id, F.lit(IGNORE_LABEL)).otherwise(x)),
-    ).drop("_L")
+    ).drop("longest")

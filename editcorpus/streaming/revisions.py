@@ -152,8 +152,8 @@ def merge_corpus_batch(batch: DataFrame, batch_id: int, revisions_table: str, co
     """
     spark = batch.sparkSession
 
-    def seen(keys: DataFrame | None = None) -> DataFrame:
-        stored = ST.read_table(spark, revisions_table, "rev_id", before=batch_id, keys=keys)
+    def seen(keys: DataFrame, on: str = "rev_id") -> DataFrame:
+        stored = ST.read_table(spark, revisions_table, "rev_id", before=batch_id, keys=keys, on=on)
         return batch.select("rev_id", *CONTENT).limit(0) if stored is None else stored
 
     arrived = batch.dropDuplicates(["rev_id"]).select("rev_id", *CONTENT)
@@ -161,7 +161,8 @@ def merge_corpus_batch(batch: DataFrame, batch_id: int, revisions_table: str, co
     if new.isEmpty():
         return
     meta = ("page_id", *ORDER_COLS)
-    old_meta = seen().join(new.select("page_id").distinct(), "page_id", "left_semi").select(*meta, F.lit(False).alias("is_new"))
+    # A revision never changes its page, so the pages are picked before versions are compared.
+    old_meta = seen(new.select("page_id").distinct(), "page_id").select(*meta, F.lit(False).alias("is_new"))
     old_meta = old_meta.checkpoint()
     key = ["page_id", "old_rev_id", "new_rev_id"]
     pairs = _pairs_of(old_meta.unionByName(new.select(*meta, F.lit(True).alias("is_new")))).checkpoint()

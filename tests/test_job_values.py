@@ -130,7 +130,7 @@ def test_prompt_and_output_stay_within_the_token_limit(spark):
 
 def test_generated_edits_take_a_token_limit(spark, sf001):
     path = M.default_tokenizer_path()
-    free = {(r["record_id"], r["edit_idx"]): r for r in jobs.generate_edits(spark, sf001).collect()}
+    free = {(r["record_id"], r["edit_idx"]): r for r in jobs.generate_edits(spark, sf001, max_length=None).collect()}
     limited = {(r["record_id"], r["edit_idx"]): r for r in jobs.generate_edits(spark, sf001, max_length=200).collect()}
     assert set(free) == set(limited)
     for key, r in limited.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import brute as B
 import numpy as np
@@ -166,3 +167,15 @@ def test_tokenizer_encodes_stop_text(spark):
 
     tok = Tokenizer.from_file(M.default_tokenizer_path())
     assert got[2] == tok.encode(" two  spaces\t", add_special_tokens=False).ids
+
+
+def test_token_arrays_are_shuffled_once(spark, capsys):
+    df = spark.createDataFrame([(i, [1] * (i % 5 + 1)) for i in range(100)], "seq_id long, input_ids array<int>")
+    own = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        T.collate(T.assign_batches(df, ["seq_id"])).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) > 1 and sum("input_ids" in columns for columns in shuffled) == 1
