@@ -27,6 +27,7 @@ from editcorpus.operators import history as H
 from editcorpus.operators import ranking as R
 from editcorpus.operators import hunks as K
 from editcorpus.operators import models as M
+from editcorpus.operators import moves as MV
 from editcorpus.operators import profile as P
 from editcorpus.operators import provenance as LP
 from editcorpus.operators import splits as SW
@@ -230,6 +231,11 @@ def line_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LP.line_provenance(revisions_of(spark, tables_dir))
 
 
+def trace_moved_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added passages of 100 characters or more that an edit on any page had taken out before."""
+    return MV.moved_passages(revisions_of(spark, tables_dir))
+
+
 def store_revision_deltas(spark: SparkSession, tables_dir: str, output_path: str | None = None, max_read: int = 50) -> DataFrame:
     """Store all texts as full texts and changes, then restore them from the store.
 
