@@ -29,7 +29,7 @@ STEMS = range(3, 10)
 
 def features(word: str) -> list[str]:
     """The word itself and its proper beginnings, marked by a trailing hyphen."""
-    return [word, *(word[:n] + "-" for n in STEMS if n <= len(word))]
+    return [word, *(word[:n] + "-" for n in STEMS if n < len(word))]
 
 
 def sentence_features(sentence: str) -> set[str]:
@@ -80,17 +80,21 @@ def _document_counts(texts: list[str], y: np.ndarray) -> dict[str, list[int]]:
     return counts
 
 
-def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float = 0.1, l2: float = 2e-5, min_lift: float = 3.0) -> SentenceModel:
+def fit(sample: pd.DataFrame, n_words: int = 2000, steps: int = 300, rate: float = 0.1, l2: float = 2e-6, min_lift: float = 3.0, emphasis: float = 5.0) -> SentenceModel:
     """Fit to ``text``, ``label`` and ``weight`` of whole documents.
 
     The ``n_words`` word features whose document frequency differs most between the
     labels are used.  Noisy-or likelihood is maximised by Adam steps
     with a small L2 penalty; sentences without any of the features take no part.
+    Toxic documents count ``emphasis`` times, so that words seen in few of them
+    still get enough weight.
     Without a document of either label every score is near 0.
     """
     if sample["label"].nunique() < 2:
         return SentenceModel({}, -20.0)
     y, weight = sample["label"].to_numpy(bool), sample["weight"].to_numpy(float)
+    weight = np.where(y, emphasis * weight, weight)
+    weight /= weight.mean()
     texts = [t.lower() for t in sample["text"]]
     n = np.bincount(y, minlength=2)
     lift = {}
