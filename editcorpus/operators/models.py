@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editcorpus.functions.batches import ROWS_AT_ONCE
+
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCAB_SIZE = 50257
 
@@ -240,7 +242,8 @@ def generate_texts(
         if "m" not in holder:
             holder["m"] = factory()
         model = holder["m"]
-        for b in batches:
+        rows = batch_size * max(1, ROWS_AT_ONCE // batch_size)
+        for b in (batch.slice(i, rows) for batch in batches for i in range(0, batch.num_rows, rows)):
             texts = b.column(len(key_cols)).to_pylist()
             gen: list = []
             for i in range(0, len(texts), batch_size):
@@ -248,8 +251,7 @@ def generate_texts(
             if path is not None:
                 room = [max_length - len(ids) for ids in encode_texts(texts, path)]
                 gen = [cut_to_tokens(g, n, path) for g, n in zip(gen, room)]
-            arrays = [b.column(i) for i in range(b.num_columns)] + [pa.array(gen, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*cols, "generated"])
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(gen, pa.string())], names=[*cols, "generated"])
 
     return prompts.select(*cols).mapInArrow(run, schema)
 

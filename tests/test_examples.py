@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import brute as B
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 from editcorpus import jobs
 from editcorpus.operators import examples as E
@@ -154,21 +157,31 @@ def test_record_keys_from_file_names(spark):
 def _cut_at_after_tag(text: str) -> str:
     # Generation ends at the first AFTER end tag, which the text itself
     # may contain; one newline before the tag is dropped.
-    head = text[: text.index("</AFTER>")]
+    head = text.split("</AFTER>")[0]
     return head[:-1] if head.endswith("\n") else head
 
 
+def _fitting(tokenizer: Tokenizer, prompt: str, text: str, limit: int = 1024) -> str:
+    # Prompt and generated text share the limit; what has no room is cut off in whole tokens.
+    room = limit - len(tokenizer.encode(prompt, add_special_tokens=False).ids)
+    if room <= 0:
+        return ""
+    tokens = tokenizer.encode(text, add_special_tokens=False)
+    return text if len(tokens.ids) <= room else text[: tokens.offsets[room][0]]
+
+
 def test_generation_with_copy_model_returns_before_and_actual(spark, tables):
     folder, _ = tables
     edits = {
         (r["record_id"], r["edit_idx"]): (r["before"], r["after"])
         for r in jobs.edit_examples(spark, folder).collect()
     }
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     gen = jobs.generate_edits(spark, folder).collect()
     assert len(gen) == len(edits)
     for r in gen:
         before, after = edits[(r["record_id"], r["edit_idx"])]
-        assert r["generated"] == _cut_at_after_tag(before + "\n</AFTER>")
+        assert r["generated"] == _cut_at_after_tag(_fitting(tokenizer, r["prompt"], before + "\n</AFTER>"))
         assert r["actual"] == after
         assert r["prompt"].endswith("<AFTER>")
 
