@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from editcorpus.functions.batches import ROWS_AT_ONCE
+from editcorpus.functions.batches import ROWS_AT_ONCE, map_rows
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCAB_SIZE = 50257
@@ -63,6 +63,11 @@ def encode_texts(texts: list, path: str) -> list:
     return [None if t is None else next(encoded).ids for t in texts]
 
 
+def encode_column(texts: pa.Array, path: str) -> pa.Array:
+    """:func:`encode_texts` of an Arrow column, a few rows at a time."""
+    return map_rows(lambda rows: encode_texts(rows, path), pa.list_(pa.int32()), texts)
+
+
 def token_ids(text: Column, tokenizer_path: str) -> Column:
     """``ARRAY<INT>`` token ids of ``text``, computed on Arrow batches.
 
@@ -72,7 +77,7 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def _encode(texts: pa.Array) -> pa.Array:
-        return pa.array(encode_texts(texts.to_pylist(), tokenizer_path), type=pa.list_(pa.int32()))
+        return encode_column(texts, tokenizer_path)
 
     return _encode.asNondeterministic()(text)
 

@@ -23,3 +23,18 @@ def test_generation_hands_on_rows_before_it_has_a_whole_batch(spark, monkeypatch
     assert max(b.num_rows for b in out) <= batches.ROWS_AT_ONCE
     rows = [r for b in out for r in b.to_pylist()]
     assert rows == [{"k": i, "prompt": f"p{i}", "generated": f"P{i}"} for i in range(1000)]
+
+
+def test_tokenizer_gets_a_few_rows_at_a_time(monkeypatch):
+    sizes = []
+
+    def lengths(texts: list, path: str) -> list:
+        sizes.append(len(texts))
+        return [None if t is None else [len(t)] for t in texts]
+
+    monkeypatch.setattr(M, "encode_texts", lengths)
+    texts = pa.array([None if i % 7 == 0 else "x" * (i % 5) for i in range(1000)])
+    got = M.encode_column(texts, "any").to_pylist()
+    assert got == [None if i % 7 == 0 else [i % 5] for i in range(1000)]
+    assert max(sizes) <= batches.ROWS_AT_ONCE
+    assert M.encode_column(pa.array([], pa.string()), "any").to_pylist() == []
