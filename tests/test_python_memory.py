@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pyarrow as pa
 
-from editcorpus.functions import batches
+from editcorpus.functions import batches, diff
 from editcorpus.operators import models as M
 
 
@@ -38,3 +40,19 @@ def test_tokenizer_gets_a_few_rows_at_a_time(monkeypatch):
     assert got == [None if i % 7 == 0 else [i % 5] for i in range(1000)]
     assert max(sizes) <= batches.ROWS_AT_ONCE
     assert M.encode_column(pa.array([], pa.string()), "any").to_pylist() == []
+
+
+def test_line_diff_of_a_large_batch_needs_little_memory():
+    old = pa.array(["x" * 20_000 + f"\nold {i}" for i in range(3000)])
+    new = pa.array(["x" * 20_000 + f"\nnew {i}" for i in range(3000)])
+    step = diff._grouped_opcodes_udf.func
+    tracemalloc.start()
+    hunks = step(old.slice(0, 300), new.slice(0, 300), pa.array([0] * 300))
+    few = tracemalloc.get_traced_memory()[1]
+    del hunks
+    tracemalloc.reset_peak()
+    hunks = step(old, new, pa.array([0] * 3000))
+    many = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert many < 2 * few
+    assert hunks.to_pylist() == [diff.grouped_opcodes_py("x\nold", "x\nnew", 0)] * 3000
