@@ -7,6 +7,7 @@ import datetime as dt
 import brute as B
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from editcorpus import jobs
 from editcorpus.operators import history as H
@@ -152,3 +153,22 @@ def test_random_pages_depend_only_on_seed(spark, sf001):
     expected = sorted(sorted(pages, key=lambda p: (B.stable_hash(0, p), p))[:5])
     got = sorted({r[0] for r in H.sample_pages(revs.repartition(3), 5, 0).select("page_id").collect()})
     assert got == expected
+
+
+def test_long_history_of_a_requested_page_is_spread_over_tasks(spark):
+    revisions = spark.range(400).selectExpr(
+        "id AS rev_id", "7L AS page_id", "'Long' AS title", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, int(id)) AS rev_ts",
+        "'' AS comment", "string(id) AS text", "timestamp_ntz'2021-01-01 00:00:00' AS ingest_ts",
+    )
+    requests = spark.createDataFrame([("Long", 300)], "title string, n_revisions int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = C.corpus_pairs(revisions, requests, rows_per_bucket=20).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((p["old_rev_id"], p["new_rev_id"]) for p in pairs) == [(i, i + 1) for i in range(299)]
+    assert len({p["task"] for p in pairs}) > 2
