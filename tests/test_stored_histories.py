@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from editcorpus import jobs
 from editcorpus.operators import activity
 from editcorpus.sources import deltas
+from editcorpus.sources.revisions import REVISION_SCHEMA
+from editcorpus.streaming.revisions import page_counts_stream
 
 
 def test_changes_restore_any_text():
@@ -64,3 +66,11 @@ def test_edit_counts_of_any_days(spark, sf001, tmp_path):
         assert row.n_pages == pytest.approx(own["page_id"].nunique(), rel=0.05)
         assert row.n_revisions == pytest.approx(own["rev_id"].nunique(), rel=0.05)
     assert activity.daily_sketches(revisions).agg(F.max(F.octet_length("revisions"))).first()[0] < 20_000
+
+
+def test_page_counts_shuffle_no_texts(spark):
+    row = (1, 2, "t", datetime(2020, 1, 1), "c", "text", datetime(2020, 1, 2))
+    counts = page_counts_stream(spark.createDataFrame([row], REVISION_SCHEMA))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "text#" not in plan.split("Project")[0]
+    assert counts.select("page_id", "n_revisions", "n_hidden", "n_blank").collect() == [(2, 1, 0, 0)]
