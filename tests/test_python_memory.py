@@ -6,8 +6,10 @@ import tracemalloc
 
 import pyarrow as pa
 
+from editcorpus import jobs
 from editcorpus.functions import batches, diff
 from editcorpus.operators import models as M
+from editcorpus.session import ARROW_BATCH_BYTES, BATCH_BYTES
 
 
 class Echo:
@@ -56,3 +58,17 @@ def test_line_diff_of_a_large_batch_needs_little_memory():
     tracemalloc.stop()
     assert many < 2 * few
     assert hunks.to_pylist() == [diff.grouped_opcodes_py("x\nold", "x\nnew", 0)] * 3000
+
+
+def test_jobs_bound_the_batches_of_python_steps(spark, sf001):
+    spark.conf.unset(ARROW_BATCH_BYTES)
+    try:
+        jobs.revisions_of(spark, sf001)
+        texts = spark.range(0, 1000, 1, 1).selectExpr("repeat('x', 20000) AS text")
+        sizes = texts.mapInArrow(lambda bs: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in bs), "n long").collect()
+        assert max(r["n"] for r in sizes) < 6_000_000
+        spark.conf.set(ARROW_BATCH_BYTES, "9m")
+        jobs.revisions_of(spark, sf001)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == "9m"
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
