@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from editcorpus import jobs
+from editcorpus.operators.lookup import stored_lookup
 from editcorpus.sources import corpus as SC
 from editcorpus.sources import tables as ST
 
@@ -91,3 +92,20 @@ def test_corpus_job_stores_and_reruns(spark, sf001):
     assert first.count() == first.select("record_id").distinct().count()
     again = jobs.build_diff_corpus(spark, sf001)
     assert rows(first, cols) == rows(again, cols)
+
+
+def test_reading_a_table_compares_only_rows_that_were_written_again(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/table"
+    ST.merge_by_key(spark.range(100).selectExpr("id AS k", "'old' AS v"), path, "k")
+    gone = spark.createDataFrame([(7,)], "k long")
+    ST.merge_by_key(spark.createDataFrame([(3, "new"), (200, "new"), (None, "new")], "k long, v string"), path, "k", gone)
+    ST.merge_by_key(spark.createDataFrame([(None, "newer")], "k long, v string"), path, "k")
+    want = {k: "old" for k in range(100)} | {3: "new", 200: "new", None: "newer"}
+    del want[7]
+    compared, newest = [], ST._newest
+    monkeypatch.setattr(ST, "_newest", lambda rows, key: compared.append(rows.count()) or newest(rows, key))
+    for small in (500_000, 0):
+        monkeypatch.setattr(ST, "stored_lookup", lambda rows, small=small: stored_lookup(rows, small))
+        got = ST.read_table(spark, path, "k").collect()
+        assert len(got) == len(want) and {r["k"]: r["v"] for r in got} == want
+    assert compared == [6, 105]
