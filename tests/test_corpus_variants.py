@@ -11,6 +11,7 @@ import pytest
 
 from editcorpus import jobs
 from editcorpus.operators import history as H
+from editcorpus.plans import corpus as C
 from editcorpus.sources.revisions import REVISION_SCHEMA
 
 CORPUS_COLS = ["record_id", "page_id", "old_rev_id", "new_rev_id", "title", "revision_comment", "before", "after", "diff_text"]
@@ -88,3 +89,18 @@ def test_texts_are_stored_once_and_attached_by_id(spark, tables):
     ]
     cols = ["page_id", "old_rev_id", "new_rev_id", "old_text_id", "new_text_id", "old_text", "new_text"]
     assert rows(jobs.attach_revision_text(spark, folder), cols) == sorted(expected, key=str)
+
+
+def test_texts_of_pages_not_asked_for_are_not_shuffled(spark, sf001, monkeypatch, capsys):
+    chosen, ordered = [], C.ordered_history
+    monkeypatch.setattr(C, "ordered_history", lambda revisions, *rest: chosen.append(revisions) or ordered(revisions, *rest))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables whose size Spark can't tell
+    try:
+        C.corpus_pairs(jobs.revisions_of(spark, sf001), jobs._requests(spark, sf001, "small"))
+        capsys.readouterr()
+        chosen[0].explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    finally:
+        spark.conf.set(key, before)
