@@ -48,6 +48,16 @@ def test_store_restores_all_texts(spark, data_root, tmp_path, folder, max_read):
         deltas.restore_revision(spark, path, -1)
 
 
+def test_only_texts_of_several_revisions_are_joined(spark, tmp_path, monkeypatch):
+    rows = [(i, i % 5, "t", datetime(2020, 1, 1 + i), "", None if i == 9 else f"line\n{i % 12}", datetime(2021, 1, 1)) for i in range(14)]
+    deltas.write_delta_store(spark.createDataFrame(rows, REVISION_SCHEMA), f"{tmp_path}/store")
+    looked_up, lookup = [], deltas.stored_lookup
+    monkeypatch.setattr(deltas, "stored_lookup", lambda df: looked_up.append(df) or lookup(df))
+    got = {r["rev_id"]: (r["page_id"], r["text"], r["stored_bytes"] > 0) for r in deltas.restore_texts(spark, f"{tmp_path}/store").collect()}
+    assert got == {r[0]: (r[1], r[5], r[0] < 12 and r[0] != 9) for r in rows}
+    assert sorted(r["text_id"] for r in looked_up[0].collect()) == [0, 1]
+
+
 def test_edit_counts_of_any_days(spark, sf001, tmp_path):
     revisions = jobs.revisions_of(spark, sf001)
     path = f"{tmp_path}/days"
