@@ -44,9 +44,28 @@ class WordEncoder:
 
     def __init__(self, tokenizer: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        #: By id, whether a token ends a word; never true for tokenizers that don't mark it.
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word; those of letters alone are encoded as one text and told apart by their last tokens."""
+        letters = [w for w in words if w.isalpha() and (w.isascii() or max(w) <= "\xff")] if self.ends_word.any() else []
+        joined = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        found = {}
+        if len(ends) == len(letters):
+            ids = ids.tobytes()
+            found = {w: ids[start:end] for w, start, end in zip(letters, [0, *ends], ends)}
+        others = [w for w in words if w not in found]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return found | {w: array("I", e.ids).tobytes() for w, e in zip(others, encoded)}
+
     def encode(self, text: str) -> bytes:
         with suppress(UnicodeEncodeError):  # elsewhere lower case can depend on the neighbours
             text.encode("latin-1")
@@ -62,8 +81,7 @@ class WordEncoder:
             # Beyond Latin-1 a letter may be normalised to one with a combining mark, which joins the punctuation.
             marked = [w for w in missing - kept if w[-1:] in MARKS and w[:-1].isalpha() and max(w) <= "\xff"]
             new = list(((missing - kept).difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = array("I", found.ids).tobytes()
+            self.known.update(self.encode_words(new))
             self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
             found = b"".join(map(self.known.__getitem__, words))
             for word in (*new, *marked):

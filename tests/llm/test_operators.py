@@ -127,6 +127,24 @@ def test_words_before_punctuation_have_the_ids_of_the_tokenizer():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_as_one_text():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    words = [f"{a}{b}{c}" for a in ("rain", "Caf\u00e9", "qzx", "\u00df") for b in "aeiou\u00b5" for c in ("ly", "\u00aa", "X")]
+    text = " ".join([*words, "don't", "x2", ""])
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(given) < 10
+
+
 def test_pieces_are_those_of_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [(2**60 + 1, "Rain, then sun. " * 40), (None, None), (2**60 + 3, "\u6c34" * 900 + " " + "ab" * 60), (2**60 + 5, "")]
