@@ -129,6 +129,13 @@ def test_hot_page_buckets_give_the_same_history(spark, odd):
     assert rows(plain, cols) == rows(split, cols)
 
 
+def test_larger_histories_are_spread_over_more_tasks(spark):
+    revs = _revs(spark, [_rev(i, i // 4, i, f"l{i}\n") for i in range(400)])
+    tasks = H.ordered_history(revs, rows_per_bucket=10).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(r["count"] for r in tasks) == 400
+
+
 def test_titles_with_caps(spark):
     revs = _revs(
         spark,
