@@ -50,6 +50,8 @@ def _tokenizer(path: str):
     if tok is None:
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core; threads of each worker's own would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tok = Tokenizer.from_file(path)
         _TOKENIZERS[path] = tok
     return tok

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tracemalloc
 
 import pyarrow as pa
@@ -44,6 +45,15 @@ def test_tokenizer_gets_a_few_rows_at_a_time(monkeypatch):
     assert M.encode_column(pa.array([], pa.string()), "any").to_pylist() == []
 
 
+def test_tokenizer_starts_no_threads_of_its_own(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "")  # restored after the test
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    monkeypatch.setattr(M, "_TOKENIZERS", {})
+    before = len(os.listdir("/proc/self/task"))
+    assert all(M.encode_texts(["some words of a text"] * 500, M.default_tokenizer_path()))
+    assert len(os.listdir("/proc/self/task")) <= before
+
+
 def test_line_diff_of_a_large_batch_needs_little_memory():
     old = pa.array(["x" * 20_000 + f"\nold {i}" for i in range(3000)])
     new = pa.array(["x" * 20_000 + f"\nnew {i}" for i in range(3000)])
