@@ -131,7 +131,7 @@ def scan_history_dump(spark: SparkSession, path: str) -> DataFrame:
     pieces = pieces.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"))
     parsed = pieces.mapInArrow(_parse, PARSED)
 
-    # One row for each split; the second reading keeps no texts.
+    # One row for each split, few enough to go to every task: no text is shuffled. The second reading keeps no texts.
     in_file = Window.partitionBy("file").orderBy("split")
     last = F.lead("split").over(in_file).isNull()
     page = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "title"))
@@ -142,7 +142,7 @@ def scan_history_dump(spark: SparkSession, path: str) -> DataFrame:
         F.last(page, ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
         F.when(last == (F.col("place") == "end"), F.lit(True)).otherwise(broken.cast("boolean")).alias("whole"),
     )
-    revisions = parsed.where(F.col("place").isNull()).join(carried, ["file", "split"]).where("whole")
+    revisions = parsed.where(F.col("place").isNull()).join(F.broadcast(carried), ["file", "split"]).where("whole")
     return revisions.select(
         "rev_id",
         F.coalesce("page_id", "before.page_id").alias("page_id"),

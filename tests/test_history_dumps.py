@@ -50,6 +50,18 @@ def test_one_page_is_read_by_many_tasks(spark, tmp_path, small_splits):
     assert rows[900].text == "zipped" and rows[900].page_id == 8
 
 
+def test_texts_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.xml").write_text(f"{HEAD}{page(1, [revision(1, 'a')])}</mediawiki>")
+    own = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a dump too large to be sent to every task
+    try:
+        scan_history_dump(spark, str(tmp_path)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_equal_content_gives_equal_rows(spark, tmp_path):
     raw = "a <revision> tag, <revisionist/> and </page> é"
     forms = [
