@@ -9,6 +9,8 @@ length.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from array import array
 from bisect import bisect_left, insort
@@ -19,18 +21,25 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from editcorpus.session import ensure_checkpoint_dir
 
-#: Words after which a Python worker forgets those not met again.
-CACHED_WORDS = 250_000
+#: Words after which a Python worker forgets those that its latest texts don't have.
+CACHED_WORDS = 200_000
 #: Characters of the longest word that is remembered: without spaces, a "word" can be a whole text.
 CACHED_LENGTH = 40
-MARKS = frozenset(".,")
+#: New words that are encoded as one text.
+JOINED_WORDS = 5_000
+#: Bytes of texts that are encoded together, about.
+TOGETHER = 2 << 20
+#: Latin-1 letters. Later ones may be normalised to a letter and a combining mark, which joins the punctuation.
+LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 #: Parts in which the pieces of one length are ranked.
 PARTS = 256
 
@@ -38,8 +47,9 @@ PARTS = 256
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, remembering those of recent words.
 
-    For tokenizers that ignore case and drop the white space they split at: a
-    text's ids are then those of its words in turn.
+    For tokenizers that ignore case, drop the white space they split at and end
+    a word's letters at punctuation other than an apostrophe: a text's ids are
+    then those of its words and marks in turn.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -49,46 +59,89 @@ class WordEncoder:
         #: By id, whether a token ends a word; never true for tokenizers that don't mark it.
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        #: Texts that are one token whatever surrounds them.
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference("'", *self.added)
+        self.marked = f"([{LETTERS}])([{re.escape(''.join(sorted(marks)))}])"
+        self.plain = self._plain_tokenizer()
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word; those of letters alone are encoded as one text and told apart by their last tokens."""
-        letters = [w for w in words if w.isalpha() and (w.isascii() or max(w) <= "\xff")] if self.ends_word.any() else []
-        joined = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+    def _plain_tokenizer(self) -> Tokenizer | None:
+        """The model without normalisation and patterns, if those leave words of plain letters as they are."""
+        letters, full = string.ascii_lowercase, self.tokenizer
+        normal = full.normalizer.normalize_str(letters) if full.normalizer else letters
+        if not full.pre_tokenizer or full.pre_tokenizer.pre_tokenize_str(normal) != [(letters, (0, len(letters)))]:
+            return None
+        if any(token.isalpha() for token in self.added):
+            return None
+        plain = Tokenizer(full.model)
+        plain.pre_tokenizer = WhitespaceSplit()
+        return plain
+
+    @property
+    def known(self) -> list[str]:
+        """The words that are remembered."""
+        return self.words.to_pylist()
+
+    def encode_letters(self, tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
+        """The ids of words of letters alone: encoded as one text and told apart by their last tokens."""
+        joined = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
         ids = np.array(joined.ids, "<u4")
         ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        ids = ids.tobytes()
+        return {w: ids[start:end] for w, start, end in zip(words, [0, *ends], ends)} if len(ends) == len(words) else {}
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of these different words."""
+        letters = [w for w in words if w.isalpha() and (w.isascii() or max(w) <= "\xff")] if self.ends_word.any() else []
+        plain = {w for w in letters if w.isascii() and w.islower()} if self.plain else set()
         found = {}
-        if len(ends) == len(letters):
-            ids = ids.tobytes()
-            found = {w: ids[start:end] for w, start, end in zip(letters, [0, *ends], ends)}
+        for tokenizer, group in (self.plain, list(plain)), (self.tokenizer, [w for w in letters if w not in plain]):
+            for at in range(0, len(group), JOINED_WORDS):
+                found.update(self.encode_letters(tokenizer, group[at : at + JOINED_WORDS]))
         others = [w for w in words if w not in found]
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        return found | {w: array("I", e.ids).tobytes() for w, e in zip(others, encoded)}
+        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
+        return [found[w] for w in words]
 
-    def encode(self, text: str) -> bytes:
-        with suppress(UnicodeEncodeError):  # elsewhere lower case can depend on the neighbours
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these different words, which are remembered."""
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null())
+        encoded = pa.array(self.encode_words(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        places = pa.array(np.arange(len(self.words), len(self.words) + len(new)), at.type)
+        known, ids = pa.concat_arrays([self.words, new]), pa.concat_arrays([self.ids, encoded])
+        found = ids.take(pc.replace_with_mask(at, at.is_null(), places))
+        if len(known) > CACHED_WORDS:
+            known, ids = words, found
+        short = pc.less_equal(pc.utf8_length(known), CACHED_LENGTH)
+        self.words, self.ids = known.filter(short), ids.filter(short)
+        return found
+
+    def fold(self, text: str) -> str:
+        """``text`` on one line, in lower case where that depends on no neighbours and makes no added token."""
+        with suppress(UnicodeEncodeError):
             text.encode("latin-1")
-            text = text.lower()
-        words = text.replace("\n", " ").split(" ")
-        if missing := set(words).difference(self.known):
-            if len(self.known) > CACHED_WORDS:
-                self.known, self.older = {}, self.known
-                missing = set(words)
-            kept = missing & self.older.keys()
-            self.known.update((w, self.older[w]) for w in kept)
-            # Letters end at a full stop or comma, so such a word has the ids of its letters and of the mark.
-            # Beyond Latin-1 a letter may be normalised to one with a combining mark, which joins the punctuation.
-            marked = [w for w in missing - kept if w[-1:] in MARKS and w[:-1].isalpha() and max(w) <= "\xff"]
-            new = list(((missing - kept).difference(marked) | {w[:-1] for w in marked} | MARKS).difference(self.known))
-            self.known.update(self.encode_words(new))
-            self.known.update((w, self.known[w[:-1]] + self.known[w[-1]]) for w in marked)
-            found = b"".join(map(self.known.__getitem__, words))
-            for word in (*new, *marked):
-                if len(word) > CACHED_LENGTH:
-                    del self.known[word]
-            return found
-        return b"".join(map(self.known.__getitem__, words))
+            lower = text.lower()
+            text = text if any(token in lower for token in self.added) else lower
+        return text.replace("\n", " ")
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; a null one has none."""
+        folded = pa.array([self.fold(text or "") for text in texts.to_pylist()], pa.large_string())
+        words = pc.split_pattern(pc.replace_substring_regex(folded, self.marked, r"\1 \2"), " ")
+        distinct = words.values.dictionary_encode()
+        ids = self.look_up(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type))
+
+    def encode(self, text: str) -> bytes:
+        return self.encode_texts(pa.array([text]))[0].as_py()
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` of some ``TOGETHER`` bytes: encoding takes several times the memory of its texts."""
+    rows = max(1, batch.num_rows * TOGETHER // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
 @lru_cache(1)
@@ -112,10 +165,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         encoder = _encoder(shared.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             rows = []
-            for row, text in enumerate(batch["text"]):
-                ids = encoder.encode(text.as_py() or "") + end
+            for row, encoded in enumerate(encoder.encode_texts(batch["text"])):
+                ids = encoded.as_py() + end
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     part = ids[at : at + 4 * length]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -145,6 +146,31 @@ def test_new_words_are_encoded_as_one_text():
     assert len(given) < 10
 
 
+def test_new_words_of_all_texts_are_encoded_together():
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    with open(TOKENIZER, "rb") as f:
+        encoder = packing.WordEncoder(f.read())
+    calls = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer, encoder.plain = Counting(encoder.tokenizer), Counting(encoder.plain)
+    r = random.Random(5)
+    # Made-up texts: letters, marks, digits and added tokens in any order, some in capitals.
+    parts = [*"abcxyzABC019 \n\t.,!?#|<>_-'", *"\u00df\u00e9\u00b5\u00aa\u00b2\u00a0\u00ad\u00c9", "'s", "'LL ", "<|endoftext|>", "<|ENDOFTEXT|>", "rain", "sun, "]
+    texts = ["".join(r.choices(parts, k=r.randrange(60))) + r.choice(["", "", "\u0130\u0338", " \u09b9\u09df."]) for _ in range(3000)]
+    got = encoder.encode_texts(pa.array([*texts, None]))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got.to_pylist()] == expected
+    assert len(calls) < 10
+
+
 def test_pieces_are_those_of_the_tokenizer(spark):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = [(2**60 + 1, "Rain, then sun. " * 40), (None, None), (2**60 + 3, "\u6c34" * 900 + " " + "ab" * 60), (2**60 + 5, "")]
